@@ -13,6 +13,10 @@ from effortlens.functions.timestamps import iso_date, local_midnight_utc
 # letters, each optionally followed by a space), ' of time spent', an optional
 # stated date, then at most one final newline ((?d): only '\n' ends a line).
 # Possessive quantifiers keep the matcher iterative on bodies with many groups.
+# A time entry's duration whose every group has a known unit; for texts already
+# matched by TIME_ENTRY this holds exactly when the duration reads without error.
+KNOWN_UNITS = r"^(?:\d++(?:mo|w|d|h|m|s)(?![a-z]) ?)++$"
+
 TIME_ENTRY = (r"(?d)^(added|subtracted) (\d++[a-z]{1,2}+(?: ?\d++[a-z]{1,2}+)*+ ?)"
               r" of time spent(?: at (\d{4}-\d{2}-\d{2}))?$")
 
@@ -38,7 +42,9 @@ def annotate_entries(notes: DataFrame) -> DataFrame:
     out = out.withColumn("_d", F.when(F.col("is_entry"), parsed)) \
         .withColumn("seconds", F.col("_d.seconds")) \
         .withColumn("error", F.col("_d.error")).drop("_d")
-    valid = F.col("is_entry") & F.col("error").isNull() & \
+    # Checked with one regex rather than the token parse, so filters on `valid`
+    # pushed below this projection stay cheap.
+    valid = F.col("is_entry") & F.coalesce(F.col("duration").rlike(KNOWN_UNITS), F.lit(False)) & \
         (F.col("date_text").isNull() | F.col("spent_date").isNotNull())
     return out.withColumn("valid", valid)
 

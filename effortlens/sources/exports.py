@@ -7,7 +7,7 @@ and exact copies. `read_issues` / `read_notes` keep every raw row, typed;
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,16 +152,16 @@ def read_notes(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return type_notes(scan(spark, path, RAW_NOTES, fmt))
 
 
-def latest_version(df: DataFrame, key: str, version: Column | str = "updated_at") -> DataFrame:
+def latest_version(df: DataFrame, key: str, version: str = "updated_at") -> DataFrame:
     """Keep, per key, the row with the latest version stamp.
 
-    A hash aggregate with partial aggregation: copies of a row collapse map-side
-    before the shuffle, and no key's rows are sorted in one task.
+    A top-1 per key: Spark plans it as a per-partition group limit before the
+    shuffle (so repeated versions shrink map-side) and keeps column pruning, so a
+    job that needs a few columns does not carry whole rows through the exchange.
+    Rows equal in key and version are identical, so ties may pick any of them.
     """
-    cols = df.columns
-    version_col = F.col(version) if isinstance(version, str) else version
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), version_col).alias("_row"))
-    return latest.select("_row.*")
+    w = Window.partitionBy(key).orderBy(F.col(version).desc_nulls_last())
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def current_issues(issues: DataFrame) -> DataFrame:
