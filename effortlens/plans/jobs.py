@@ -430,22 +430,22 @@ MERGE_ORDER = [2, 0, 3, 1, 0]   # out of order, and one batch applied twice
 
 def run_issue_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the issue export into a stored table in out-of-order, repeated batches."""
-    from effortlens.plans.refresh import merge_issue_export, split_batches
+    from effortlens.plans.refresh import merge_issue_export, read_issue_store, split_batches
     store = f"{run_dir(spark, 'issue_store')}/issues"
     raw = Exports(spark, data_dir).raw_issues
     for _, batch in split_batches(raw, MERGE_BATCHES, MERGE_ORDER, key=["iid", "updated_at"]):
         merge_issue_export(spark, store, batch)
-    return spark.read.parquet(store).drop("_bucket")
+    return read_issue_store(spark, store)
 
 
 def run_note_export_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the note export into a stored table in out-of-order, repeated batches."""
-    from effortlens.plans.refresh import merge_note_export, split_batches
+    from effortlens.plans.refresh import merge_note_export, read_note_store, split_batches
     store = f"{run_dir(spark, 'note_store')}/notes"
     raw = Exports(spark, data_dir).raw_notes
     for _, batch in split_batches(raw, MERGE_BATCHES, MERGE_ORDER, key=["note_id", "updated_at"]):
         merge_note_export(spark, store, batch)
-    return spark.read.parquet(store).drop("_bucket")
+    return read_note_store(spark, store)
 
 
 def run_ledger_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
