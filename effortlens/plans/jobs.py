@@ -391,6 +391,11 @@ def run_funding_month_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.funding_month_hours(_ledger(x), x.issues)
 
 
+def run_unit_month_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return insights.unit_month_hours(_ledger(x), x.issues)
+
+
 def run_monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_savings(_kpi_facts(Exports(spark, data_dir)))
 
