@@ -17,11 +17,16 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def utc_instant(text: Column) -> Column:
-    """ISO 8601 instant text to a UTC TIMESTAMP_NTZ; null if absent or malformed."""
-    parsed = text.try_cast("timestamp")
+    """ISO 8601 instant text to a UTC TIMESTAMP_NTZ; null if absent or malformed.
+
+    The text must have the date-'T'-time layout and end in 'Z' or a '+hh:mm' /
+    '-hh:mm' offset (a LIKE pattern, cheaper than a regex); the cast checks the rest.
+    """
+    shaped = text.like("____-__-__T__:__:__%") & \
+        (text.endswith("Z") | (F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")))
+    parsed = F.when(shaped, text).try_cast("timestamp")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    as_utc = F.timestamp_add("MICROSECOND", F.unix_micros(parsed), epoch)
-    return F.when(text.rlike(ISO_INSTANT), as_utc)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), epoch)
 
 
 def iso_date(text: Column) -> Column:

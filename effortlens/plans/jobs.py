@@ -265,7 +265,8 @@ def build_project_tables(x: Exports, out: str) -> dict[str, str]:
 
 
 def run_project_tables_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = build_project_tables(Exports(spark, data_dir), run_dir(spark, "project_tables"))
+    out = run_dir(spark, "project_tables")
+    paths = build_project_tables(Exports(spark, data_dir).materialize(out), out)
     return spark.read.parquet(paths["projects"])
 
 
@@ -289,7 +290,7 @@ def build_wide_table(spark: SparkSession, paths: dict[str, str], out: str) -> st
 
 def run_wide_project_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "wide_projects")
-    paths = build_project_tables(Exports(spark, data_dir), out)
+    paths = build_project_tables(Exports(spark, data_dir).materialize(out), out)
     return spark.read.parquet(build_wide_table(spark, paths, out)).select(*WIDE_COLUMNS)
 
 

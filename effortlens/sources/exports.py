@@ -202,6 +202,18 @@ class Exports:
         self.issues = current_issues(self.raw_issues)
         self.notes = current_notes(self.raw_notes)
 
+    def materialize(self, folder: str) -> "Exports":
+        """Write the current issues and notes under `folder` and read them back.
+
+        Jobs that build several tables then deduplicate the exports once, and the
+        stored copies cut the lineage back to the raw exports.
+        """
+        self.issues.write.mode("overwrite").parquet(f"{folder}/current_issues")
+        self.notes.write.mode("overwrite").parquet(f"{folder}/current_notes")
+        self.issues = self.spark.read.schema(ISSUES).parquet(f"{folder}/current_issues")
+        self.notes = self.spark.read.schema(NOTES).parquet(f"{folder}/current_notes")
+        return self
+
     @property
     def command_defs(self) -> DataFrame:
         return read_command_defs(self.spark, table_path(self.data_dir, "command_defs"))
