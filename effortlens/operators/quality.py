@@ -102,3 +102,23 @@ def quarantine_notes(raw_notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
 def ingest_quarantine(raw_issues: DataFrame, raw_notes: DataFrame) -> DataFrame:
     """One row per raw row and reason it must not be used as it stands."""
     return quarantine_issues(raw_issues).unionByName(quarantine_notes(raw_notes, raw_issues))
+
+
+BLOCKING = ["bad_timestamp", "updated_before_created"]
+
+
+def clean_current(raw_issues: DataFrame, raw_notes: DataFrame,
+                  quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current issues and notes built only from rows without a blocking reason.
+
+    Rows with unreadable or inconsistent time stamps are set aside; repeats,
+    superseded versions, orphans and bad due dates are resolved by taking the
+    current version (a bad due date reads as null).
+    """
+    from effortlens.sources.exports import current_issues, current_notes, type_issues, type_notes
+    blocked = quarantine.filter(F.col("reason").isin(*BLOCKING))
+    bad_i = blocked.filter(F.col("source") == "issues").select("iid", "updated_at").distinct()
+    bad_n = blocked.filter(F.col("source") == "notes").select("note_id", "updated_at").distinct()
+    issues = raw_issues.join(bad_i, ["iid", "updated_at"], "left_anti")
+    notes = raw_notes.join(bad_n, ["note_id", "updated_at"], "left_anti")
+    return current_issues(type_issues(issues)), current_notes(type_notes(notes))

@@ -140,14 +140,18 @@ def run_orphan_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine table and return its rows."""
+    """Write the quarantine table and the clean current rows; return the quarantine."""
     from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, scan
     raw_i = scan(spark, table_path(data_dir, "issues"), RAW_ISSUES)
     raw_n = scan(spark, table_path(data_dir, "notes"), RAW_NOTES)
     q = quality.ingest_quarantine(raw_i, raw_n)
     out = run_dir(spark, "ingest_quarantine")
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    stored = spark.read.parquet(f"{out}/quarantine")
+    issues, notes = quality.clean_current(raw_i, raw_n, stored)
+    issues.write.mode("overwrite").parquet(f"{out}/clean_issues")
+    notes.write.mode("overwrite").parquet(f"{out}/clean_notes")
+    return stored
 
 
 # Activity log and reports ------------------------------------------------------------
