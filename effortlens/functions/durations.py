@@ -33,7 +33,9 @@ def _unit_seconds(unit: Column) -> Column:
     return expr
 
 
-def _read_token(token: Column) -> Column:
+def _read_token(token: Column, ignore_case: bool = False) -> Column:
+    if ignore_case:
+        token = F.lower(token)
     unit = F.nullif(F.regexp_extract(token, _SPLIT_UNIT, 2), F.lit(""))
     number = F.rtrim(F.regexp_extract(token, _SPLIT_UNIT, 1))
     error = (F.when(unit.isNull(), F.lit(ERROR_BAD_UNIT))
@@ -42,12 +44,14 @@ def _read_token(token: Column) -> Column:
     return F.struct(error.alias("error"), value.alias("value"))
 
 
-def parse_duration(text: Column, direction: Column | None = None) -> Column:
+def parse_duration(text: Column, direction: Column | None = None, ignore_case: bool = False) -> Column:
     """struct<seconds bigint, error string> for a duration text.
 
     `direction` 'subtracted' negates the result. Null text gives null fields.
+    Units are lower case; `ignore_case` also accepts 'W', 'H', 'Mo' and so on.
     """
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 1), _read_token)
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 1),
+                         lambda t: _read_token(t, ignore_case))
     errors = F.filter(tokens, lambda t: t["error"].isNotNull())
     error = (F.when(text.isNull(), F.lit(None).cast("string"))
              .when(F.size(tokens) == 0, F.lit(ERROR_NO_TOKEN))

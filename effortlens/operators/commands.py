@@ -71,47 +71,52 @@ def command_texts(issues: DataFrame, notes: DataFrame, tz: str = LOCAL_TZ) -> Da
     return desc.unionByName(bodies).withColumn("time_local", to_local(F.col("created_at"), tz))
 
 
-def _starts(line: Column, d: CommandDef) -> Column:
-    return line.rlike("^(?:" + d.tag + ")") if d.is_pattern else line.startswith(d.tag)
+def _starts(line: Column, d: CommandDef, ignore_case: bool = False) -> Column:
+    if d.is_pattern:
+        return line.rlike(("(?i)" if ignore_case else "") + "^(?:" + d.tag + ")")
+    if ignore_case:
+        return F.lower(line).startswith(d.tag.lower())
+    return line.startswith(d.tag)
 
 
-def _rest(line: Column, d: CommandDef) -> Column:
+def _rest(line: Column, d: CommandDef, ignore_case: bool = False) -> Column:
     if d.is_pattern:
-        return F.regexp_extract(line, "(?s)^(?:" + d.tag + ")(.*)$", 1)
+        return F.regexp_extract(line, ("(?si)" if ignore_case else "(?s)") + "^(?:" + d.tag + ")(.*)$", 1)
     return F.substring(line, len(d.tag) + 1, 1 << 30)
 
 
-def command_lines(texts: DataFrame, defs: list[CommandDef]) -> DataFrame:
+def command_lines(texts: DataFrame, defs: list[CommandDef], ignore_case: bool = False) -> DataFrame:
     """One row per matching line and definition, before values are typed.
 
     Texts are filtered first on a single multi-line regex so only texts holding a
-    command are split into lines.
+    command are split into lines. Tags are case-sensitive unless `ignore_case`.
     """
     if not defs:
         raise ValueError("no command definitions")
-    any_tag = "(?m)^(?:" + "|".join(d.regex for d in defs) + ")"
+    flags = "(?mi)" if ignore_case else "(?m)"
+    any_tag = flags + "^(?:" + "|".join(d.regex for d in defs) + ")"
     lines = texts.filter(F.col("text").rlike(any_tag)) \
         .select("*", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("_pos", "line")) \
         .withColumn("line_no", (F.col("_pos") + 1).cast("int")).drop("_pos", "text")
     line = F.col("line")
-    lines = lines.filter(line.rlike("^(?:" + "|".join(d.regex for d in defs) + ")"))
+    lines = lines.filter(line.rlike(("(?i)" if ignore_case else "") + "^(?:" + "|".join(d.regex for d in defs) + ")"))
     hits = F.array(*[
-        F.when(_starts(line, d), F.struct(
+        F.when(_starts(line, d, ignore_case), F.struct(
             F.lit(d.position).alias("position"), F.lit(d.name).alias("name"),
-            F.lit(d.kind).alias("kind"), F.regexp_replace(_rest(line, d), "^:", "").alias("raw")))
+            F.lit(d.kind).alias("kind"), F.regexp_replace(_rest(line, d, ignore_case), "^:", "").alias("raw")))
         for d in defs])
     return lines.select("*", F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_h")) \
         .select("*", "_h.*").drop("_h")
 
 
-def typed_commands(lines: DataFrame) -> DataFrame:
+def typed_commands(lines: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Type each command value; `ok` is false where the value fails to read.
 
     List values give one row per item (item_no from 1); other kinds have null item_no.
     """
     kind, raw = F.col("kind"), F.col("raw")
     stripped = strip(raw)
-    dur = parse_duration(stripped)
+    dur = parse_duration(stripped, ignore_case=ignore_case)
     int_value = (F.when(kind == "time", dur["seconds"])
                  .when((kind == "int") & stripped.rlike(INTEGER), stripped.try_cast("bigint")))
     ok_scalar = (F.when(kind == "time", dur["error"].isNull() & dur["seconds"].isNotNull())
@@ -134,17 +139,17 @@ def typed_commands(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_commands(texts: DataFrame, defs: list[CommandDef]) -> DataFrame:
-    return typed_commands(command_lines(texts, defs))
+def parse_commands(texts: DataFrame, defs: list[CommandDef], ignore_case: bool = False) -> DataFrame:
+    return typed_commands(command_lines(texts, defs, ignore_case), ignore_case)
 
 
 COMMAND_COLUMNS = ["iid", "note_id", "line_no", "position", "name", "int_value", "str_value", "item_no"]
 
 
 def extract_commands(issues: DataFrame, notes: DataFrame, defs: DataFrame,
-                     families: list[str] | None = None) -> DataFrame:
+                     families: list[str] | None = None, ignore_case: bool = False) -> DataFrame:
     """One typed row per line-start command in descriptions and note bodies."""
-    parsed = parse_commands(command_texts(issues, notes), load_defs(defs, families))
+    parsed = parse_commands(command_texts(issues, notes), load_defs(defs, families), ignore_case)
     return parsed.filter("ok").select(*COMMAND_COLUMNS)
 
 

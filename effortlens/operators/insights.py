@@ -16,12 +16,19 @@ def _with_dims(ledger: DataFrame, issues: DataFrame, *cols: str) -> DataFrame:
     return ledger.join(dims, "iid", "left")
 
 
+def duration_summary(df: DataFrame, by: list[str], seconds: str, rounding: int | None = 3600) -> DataFrame:
+    """Total `seconds` per group of `by`, labelled in work units ('1mo1h'), plain and
+    rounded half-to-even to a multiple of `rounding` seconds."""
+    totals = df.groupBy(*by).agg(F.sum(seconds).cast("bigint").alias("seconds"))
+    labels = [duration_label(F.col("seconds")).alias("label")]
+    if rounding:
+        labels.append(duration_label(F.col("seconds"), rounding).alias("label_h"))
+    return totals.select(*by, "seconds", *labels)
+
+
 def effort_summary(ledger: DataFrame, issues: DataFrame, rounding: int = 3600) -> DataFrame:
     """Ledger seconds per unit, labelled in work units, unrounded and rounded."""
-    per_unit = _with_dims(ledger, issues, "unit").groupBy("unit") \
-        .agg(F.sum("timespent_s").cast("bigint").alias("seconds"))
-    return per_unit.select("unit", "seconds", duration_label(F.col("seconds")).alias("label"),
-                           duration_label(F.col("seconds"), rounding).alias("label_h"))
+    return duration_summary(_with_dims(ledger, issues, "unit"), ["unit"], "timespent_s", rounding)
 
 
 def stale_open_projects(issues: DataFrame, notes: DataFrame, idle_days: int = 180) -> DataFrame:

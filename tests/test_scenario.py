@@ -144,3 +144,13 @@ def test_effort_summary(tables):
          insights.effort_summary(ledger.time_ledger(notes, issues), issues).collect()}
     assert s["SCI:CS"] == (12600, "3h30m", "4h")
     assert s[None] == (3600, "1h", "1h")
+
+
+def test_timesheet_for_listed_person_months(spark, tables):
+    issues, notes, _, _ = tables
+    daily = timesheet.daily_funding_hours(issues, notes)
+    wanted = spark.createDataFrame([("Ada", "2021-02"), ("Bo", "2021-04")], "author string, month string")
+    sheet = timesheet.monthly_timesheet(daily, person_months=wanted)
+    counts = {(r.author, r.month): r["count"] for r in sheet.groupBy("author", "month").count().collect()}
+    assert counts == {("Ada", "2021-02"): 28, ("Bo", "2021-04"): 30}
+    assert {r.base_hours for r in sheet.filter("author = 'Bo'").collect()} == {7.25}

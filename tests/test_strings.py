@@ -124,3 +124,15 @@ def test_overlapping_custom_tags(spark):
     # The built-in '/timesaved' tag matches too, but its value '-training 2h' starts
     # with the token '-tr', which has no known unit, so it fails.
     assert ("timesaved", None, False) in names
+
+
+def test_ignore_case_commands(spark):
+    from effortlens.operators.commands import command_lines, typed_commands
+    rows = [(1, i, t, None, None) for i, t in enumerate(["/Timesaved 2d", "/Timesaved 1h 3m 1s", "/tiMesaVEd: 1W"])]
+    df = spark.createDataFrame(rows, "iid bigint, note_id bigint, text string, created_at timestamp_ntz, "
+                                     "time_local timestamp_ntz")
+    defs = load_defs(builtin_command_defs(spark))
+    got = typed_commands(command_lines(df, defs, ignore_case=True), ignore_case=True) \
+        .filter("ok").orderBy("note_id").collect()
+    assert [(r.name, r.int_value) for r in got] == [("timesaved", 57600), ("timesaved", 3781), ("timesaved", 144000)]
+    assert parse_commands(df, defs).filter("ok").count() == 0
