@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from effortlens.config import KPI_NAMES
 from effortlens.functions.durations import duration_label
 from effortlens.functions.timestamps import year_month
-from effortlens.operators.labels import project_dimension_columns
+from effortlens.operators.labels import add_project_dimensions
 
 
 def _with_dims(ledger: DataFrame, issues: DataFrame, *cols: str) -> DataFrame:
-    dims = issues.select("iid", *project_dimension_columns()).select("iid", *cols)
+    dims = add_project_dimensions(issues.select("iid", "labels")).select("iid", *cols)
     return ledger.join(dims, "iid", "left")
 
 
@@ -102,7 +102,7 @@ def project_activity_span(issues: DataFrame, notes: DataFrame, ledger: DataFrame
 
 def unit_year_savings(issues: DataFrame, years: DataFrame, kpi_sums: DataFrame) -> DataFrame:
     """Saved against spent seconds per unit and representative year."""
-    p = issues.select("iid", "total_time_spent", *project_dimension_columns()) \
+    p = add_project_dimensions(issues.select("iid", "total_time_spent", "labels")) \
         .join(years, "iid", "left").join(kpi_sums.select("iid", "timesaved_s"), "iid", "left")
     g = p.groupBy("unit", "year").agg(
         F.coalesce(F.sum("timesaved_s"), F.lit(0)).cast("bigint").alias("saved_s"),
@@ -113,7 +113,7 @@ def unit_year_savings(issues: DataFrame, years: DataFrame, kpi_sums: DataFrame)
 
 def unit_year_kpis(issues: DataFrame, years: DataFrame, kpi_sums: DataFrame) -> DataFrame:
     """Number of projects and KPI sums per unit and representative year."""
-    p = issues.select("iid", *project_dimension_columns()).join(years, "iid", "left") \
+    p = add_project_dimensions(issues.select("iid", "labels")).join(years, "iid", "left") \
         .join(kpi_sums, "iid", "left")
     return p.groupBy("unit", "year").agg(
         F.count(F.lit(1)).alias("n_projects"),
@@ -130,7 +130,7 @@ def approx_active_people(ledger: DataFrame, issues: DataFrame, rsd: float = 0.01
 def approx_effort_quantiles(ledger: DataFrame, issues: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of per-project ledger effort per size class."""
     effort = ledger.groupBy("iid").agg(F.sum("timespent_s").alias("effort_s"))
-    sized = effort.join(issues.select("iid", *project_dimension_columns()).select("iid", "size"), "iid")
+    sized = effort.join(add_project_dimensions(issues.select("iid", "labels")).select("iid", "size"), "iid")
     q = F.percentile_approx("effort_s", [0.5, 0.9, 0.99], accuracy)
     return sized.groupBy("size").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "size", "n", F.col("_q")[0].cast("bigint").alias("p50"),

@@ -45,33 +45,38 @@ def classify_labels(issues: DataFrame) -> DataFrame:
         label_kind(F.col("label")).alias("_k")).select("iid", "pos", "label", "_k.kind", "_k.value")
 
 
-def _values_of(labels: Column, kind: str) -> Column:
-    kinds = F.transform(labels, lambda l: label_kind(l))
-    return F.transform(F.filter(kinds, lambda k: k["kind"] == kind), lambda k: k["value"])
+PROJECT_DIMENSIONS = ["unit", "funding", "status", "imp", "size", "unit1"]
 
 
-def _joined(labels: Column, kind: str, sep: str) -> Column:
-    values = _values_of(labels, kind)
+def _joined(kinds: Column, kind: str, sep: str) -> Column:
+    values = F.transform(F.filter(kinds, lambda k: k["kind"] == kind), lambda k: k["value"])
     return F.when(F.size(values) > 0, F.array_join(values, sep))
 
 
-def project_dimension_columns() -> list[Column]:
-    """Columns unit, funding, status, imp, size ('+'-joined) and unit1 of an issue row."""
+def add_project_dimensions(issues: DataFrame) -> DataFrame:
+    """Add unit, funding, status, imp, size ('+'-joined) and unit1 to issue rows.
+
+    Each label is classified once per row (a first projection); the dimensions are
+    then filtered from that array, so the classification is not repeated per column.
+    """
     labels = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
-    unit = _joined(labels, "unit", "+")
-    return [
+    staged = issues.withColumn("_kinds", F.transform(labels, label_kind))
+    kinds = F.col("_kinds")
+    unit = _joined(kinds, "unit", "+")
+    return staged.select(
+        *[c for c in issues.columns if c not in PROJECT_DIMENSIONS],
         unit.alias("unit"),
-        _joined(labels, "funding", "+").alias("funding"),
-        _joined(labels, "status", "+").alias("status"),
-        _joined(labels, "imp", "+").alias("imp"),
-        _joined(labels, "size", "+").alias("size"),
+        _joined(kinds, "funding", "+").alias("funding"),
+        _joined(kinds, "status", "+").alias("status"),
+        _joined(kinds, "imp", "+").alias("imp"),
+        _joined(kinds, "size", "+").alias("size"),
         F.substring_index(unit, ":", 1).alias("unit1"),
-    ]
+    )
 
 
 def project_dimensions(issues: DataFrame) -> DataFrame:
     """v2 dimensions: unit, funding, status, imp, size joined with '+', and unit1."""
-    return issues.select("iid", *project_dimension_columns())
+    return add_project_dimensions(issues.select("iid", "labels")).select("iid", *PROJECT_DIMENSIONS)
 
 
 def _two_part(labels: Column, namespace: str) -> Column:
@@ -80,23 +85,30 @@ def _two_part(labels: Column, namespace: str) -> Column:
     return F.transform(ok, lambda p: p[1])
 
 
-def activity_dimension_columns() -> list[Column]:
-    """Columns unit, funding, status ('-'-joined, v1 rules) of an issue row."""
+def add_activity_dimensions(issues: DataFrame) -> DataFrame:
+    """Add v1 unit, funding, status ('-'-joined; 'Unknown' funding if none).
+
+    Only labels that split on '::' into exactly two parts count. Labels are split
+    once per row, then each dimension filters the parts.
+    """
     labels = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
+    staged = issues.withColumn("_parts", F.filter(F.transform(labels, lambda l: F.split(l, "::", -1)),
+                                                  lambda p: F.size(p) == 2))
 
     def joined(ns):
-        v = _two_part(labels, ns)
+        v = F.transform(F.filter(F.col("_parts"), lambda p: p[0] == ns), lambda p: p[1])
         return F.when(F.size(v) > 0, F.array_join(v, "-"))
-    return [
+    return staged.select(
+        *[c for c in issues.columns if c not in ("unit", "funding", "status")],
         joined("Unit").alias("unit"),
         F.coalesce(joined("Funding"), F.lit(ACTIVITY_NO_FUNDING)).alias("funding"),
         joined("Status").alias("status"),
-    ]
+    )
 
 
 def activity_dimensions(issues: DataFrame) -> DataFrame:
     """v1 dimensions: unit, funding, status joined with '-'; 'Unknown' funding if none."""
-    return issues.select("iid", *activity_dimension_columns())
+    return add_activity_dimensions(issues.select("iid", "labels")).select("iid", "unit", "funding", "status")
 
 
 def billing_funding_column() -> Column:

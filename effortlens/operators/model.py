@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.operators.labels import project_dimension_columns
+from effortlens.operators.labels import add_project_dimensions
 from effortlens.operators.projects import size_seconds
 
 NUMERIC_FEATURES = ["size_h", "estimate_h", "n_tasks", "early_notes", "early_authors", "early_hours"]
@@ -25,8 +25,7 @@ CATEGORICAL_FEATURES = ["unit1", "funding1"]
 def effort_features(issues: DataFrame, notes: DataFrame, ledger: DataFrame,
                     early_days: int = 30) -> DataFrame:
     """One row per issue: early-life features and the eventual ledger hours."""
-    base = issues.select("iid", "state", "created_at", "time_estimate", "labels",
-                         *project_dimension_columns())
+    base = add_project_dimensions(issues.select("iid", "state", "created_at", "time_estimate", "labels"))
     horizon = F.col("_created") + F.expr(f"INTERVAL {early_days} DAYS")
     created = issues.select("iid", F.col("created_at").alias("_created"))
     early_notes = notes.join(created, "iid").filter(F.col("created_at") < horizon) \

@@ -9,7 +9,7 @@ from effortlens.config import SIZE_SECONDS
 from effortlens.functions.timestamps import ISO_DATE, iso_date, utc_instant
 from effortlens.operators.commands import command_texts, load_defs, parse_commands
 from effortlens.operators.entries import annotate_entries
-from effortlens.operators.labels import classify_labels, project_dimension_columns
+from effortlens.operators.labels import add_project_dimensions, classify_labels
 
 REJECT_COLUMNS = ["source", "iid", "note_id", "line_no", "reason", "text"]
 
@@ -39,7 +39,7 @@ def rejected_records(issues: DataFrame, notes: DataFrame, defs: DataFrame) -> Da
         F.lit("labels").alias("source"), "iid", F.lit(None).cast("bigint").alias("note_id"),
         F.col("pos").alias("line_no"), F.lit("label").alias("reason"), F.col("label").alias("text"))
 
-    sizes = issues.select("iid", *project_dimension_columns()).filter(
+    sizes = add_project_dimensions(issues.select("iid", "labels")).filter(
         F.col("size").isNotNull() & ~F.col("size").isin(*SIZE_SECONDS.keys())).select(
         F.lit("labels").alias("source"), "iid", F.lit(None).cast("bigint").alias("note_id"),
         F.lit(None).cast("int").alias("line_no"), F.lit("size").alias("reason"), F.col("size").alias("text"))

@@ -25,7 +25,7 @@ from effortlens.operators.activity import activity_log
 from effortlens.operators.commands import (command_texts, kpi_facts_from_texts, load_defs,
                                            note_kpis)
 from effortlens.operators.entries import annotate_entries
-from effortlens.operators.labels import billing_funding_column, project_dimension_columns
+from effortlens.operators.labels import add_project_dimensions, billing_funding_column
 from effortlens.operators.ledger import time_ledger
 from effortlens.plans.refresh import IssueRefresh
 from effortlens.sources.exports import NOTES, RAW_NOTES, type_notes
@@ -82,7 +82,7 @@ def unit_month_rows(tz: str = LOCAL_TZ) -> Callable[[DataFrame, DataFrame], Data
     """Per-issue partial sums (iid, unit, yearmonth, seconds) of the ledger."""
     def derive(notes: DataFrame, issues: DataFrame) -> DataFrame:
         led = time_ledger(notes, issues, tz)
-        dims = issues.select("iid", *project_dimension_columns()).select("iid", "unit")
+        dims = add_project_dimensions(issues.select("iid", "labels")).select("iid", "unit")
         return led.join(dims, "iid", "left").groupBy("iid", "unit", "yearmonth") \
             .agg(F.sum("timespent_s").alias("seconds"))
     return derive
