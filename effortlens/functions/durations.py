@@ -16,32 +16,20 @@ from pyspark.sql import functions as F
 from effortlens.config import UNIT_SECONDS
 
 TOKEN = r"([0-9.-]+ *[a-zA-Z]{1,2})"
+# The same tokens with the number and the letters as separate groups.
+_TOKEN_PARTS = r"([0-9.-]+) *([a-zA-Z]{1,2})"
 DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-# Lazy number part, so the longest listed unit ending wins ('mo' before 'm').
-_SPLIT_UNIT = r"^(.*?)(" + "|".join(u for u, _ in UNIT_SECONDS) + r")$"
 
 ERROR_NO_TOKEN = "no_token"
 ERROR_BAD_UNIT = "bad_unit"
 ERROR_BAD_NUMBER = "bad_number"
 
 
-def _unit_seconds(unit: Column) -> Column:
-    expr = None
+def _seconds_of(unit: Column) -> Column:
+    pairs = []
     for name, seconds in UNIT_SECONDS:
-        expr = (F.when(unit == name, F.lit(float(seconds))) if expr is None
-                else expr.when(unit == name, F.lit(float(seconds))))
-    return expr
-
-
-def _read_token(token: Column, ignore_case: bool = False) -> Column:
-    if ignore_case:
-        token = F.lower(token)
-    unit = F.nullif(F.regexp_extract(token, _SPLIT_UNIT, 2), F.lit(""))
-    number = F.rtrim(F.regexp_extract(token, _SPLIT_UNIT, 1))
-    error = (F.when(unit.isNull(), F.lit(ERROR_BAD_UNIT))
-             .when(~number.rlike(DECIMAL), F.lit(ERROR_BAD_NUMBER)))
-    value = number.try_cast("double") * _unit_seconds(unit)
-    return F.struct(error.alias("error"), value.alias("value"))
+        pairs += [F.lit(name), F.lit(float(seconds))]
+    return F.try_element_at(F.create_map(*pairs), unit)
 
 
 def parse_duration(text: Column, direction: Column | None = None, ignore_case: bool = False) -> Column:
@@ -49,14 +37,37 @@ def parse_duration(text: Column, direction: Column | None = None, ignore_case: b
 
     `direction` 'subtracted' negates the result. Null text gives null fields.
     Units are lower case; `ignore_case` also accepts 'W', 'H', 'Mo' and so on.
+
+    A token's unit is its ending: 'mo' for two letters 'mo', else its last letter.
+    With two letters and a one-letter unit, the first letter belongs to the number,
+    which then does not read. The text is scanned twice (numbers, letters) and one
+    left-to-right fold sums the tokens and keeps the first error.
     """
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 1),
-                         lambda t: _read_token(t, ignore_case))
-    errors = F.filter(tokens, lambda t: t["error"].isNotNull())
+    numbers = F.regexp_extract_all(text, F.lit(_TOKEN_PARTS), 1)
+    letters = F.regexp_extract_all(text, F.lit(_TOKEN_PARTS), 2)
+    if ignore_case:
+        letters = F.transform(letters, F.lower)
+
+    def step(acc, tok):
+        num, let = tok["n"], tok["l"]
+        last = F.substring(let, -1, 1)
+        unit = F.when(let == "mo", F.lit("mo")).when(last.isin("w", "d", "h", "m", "s"), last)
+        error = (F.when(unit.isNull(), F.lit(ERROR_BAD_UNIT))
+                 .when((F.length(let) == 2) & (let != "mo"), F.lit(ERROR_BAD_NUMBER))
+                 .when(~num.rlike(DECIMAL), F.lit(ERROR_BAD_NUMBER)))
+        value = F.coalesce(num.try_cast("double") * _seconds_of(unit), F.lit(0.0))
+        return F.struct(
+            (acc["total"] + value).alias("total"),
+            F.coalesce(acc["error"], error).alias("error"),
+            (acc["n"] + 1).alias("n"))
+
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("string").alias("error"),
+                     F.lit(0).alias("n"))
+    folded = F.aggregate(F.arrays_zip(numbers.alias("n"), letters.alias("l")), start, step)
     error = (F.when(text.isNull(), F.lit(None).cast("string"))
-             .when(F.size(tokens) == 0, F.lit(ERROR_NO_TOKEN))
-             .otherwise(F.try_element_at(errors, F.lit(1))["error"]))
-    total = F.aggregate(tokens, F.lit(0.0), lambda acc, t: acc + t["value"])
+             .when(folded["n"] == 0, F.lit(ERROR_NO_TOKEN))
+             .otherwise(folded["error"]))
+    total = folded["total"]
     if direction is not None:
         total = F.when(direction == "subtracted", -total).otherwise(total)
     seconds = F.when(error.isNull() & text.isNotNull(), total.try_cast("bigint"))
