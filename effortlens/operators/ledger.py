@@ -79,16 +79,17 @@ def late_time_entries(notes: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -
 def reset_epochs(notes: DataFrame, issues: DataFrame) -> DataFrame:
     """Valid entries and resets of current issues with `epoch` = resets before the row.
 
-    Resets are counted within (issue, UTC day) buckets by a window, and the counts of
-    earlier days come from a running sum over each issue's day buckets, so no window
-    holds more than one issue-day of notes or one issue's list of days.
+    Resets are counted within (issue, UTC hour) buckets by a window, and the counts of
+    earlier hours come from a running sum over each issue's hour buckets, so no window
+    holds more than one issue-hour of notes or one issue's list of active hours (bounded
+    by the time span, not by the number of notes).
     """
     a = annotate_entries(notes).join(issues.select("iid"), "iid", "left_semi")
     is_reset = F.col("body") == RESET_BODY
     ev = a.filter(F.col("valid") | is_reset).select(
         "iid", "note_id", "created_at", "author", "seconds",
         F.coalesce(is_reset, F.lit(False)).alias("is_reset"),
-        F.to_date("created_at").alias("bucket"))
+        F.date_trunc("hour", F.col("created_at")).alias("bucket"))
     in_bucket = Window.partitionBy("iid", "bucket").orderBy("created_at", "note_id") \
         .rowsBetween(Window.unboundedPreceding, -1)
     ev = ev.withColumn("_before_in_bucket",

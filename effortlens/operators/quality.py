@@ -51,7 +51,7 @@ def rejected_records(issues: DataFrame, notes: DataFrame, defs: DataFrame) -> Da
 
 def orphan_notes(notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
     """Current notes whose iid is on no issue row of any version."""
-    return notes.join(raw_issues.select("iid"), "iid", "left_anti") \
+    return notes.join(raw_issues.select("iid").distinct(), "iid", "left_anti") \
         .select("note_id", "iid", "created_at", "author", "body")
 
 
