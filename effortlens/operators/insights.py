@@ -40,8 +40,8 @@ def stale_open_projects(issues: DataFrame, notes: DataFrame, idle_days: int = 18
     ref_col = F.lit(ref.isoformat(sep=" ") if ref is not None else None).cast("timestamp_ntz")
     opened = issues.filter(F.col("state") == "opened").join(last_note, "iid", "left") \
         .select("iid", "title", F.greatest("created_at", "_last_note").alias("last_activity"))
-    idle = F.floor((F.unix_micros(ref_col.cast("timestamp")) -
-                    F.unix_micros(F.col("last_activity").cast("timestamp"))) / 86400e6)
+    # Difference of two UTC wall-clock values: no session time zone is involved.
+    idle = F.floor(F.timestamp_diff("MICROSECOND", F.col("last_activity"), ref_col) / 86400e6)
     return opened.filter(F.col("last_activity") < ref_col - F.expr(f"INTERVAL {idle_days} DAYS")) \
         .select("iid", "title", "last_activity", idle.cast("int").alias("idle_days"))
 
