@@ -192,3 +192,40 @@ def staff_timesheet_gaps(staff: DataFrame, notes: DataFrame, daily: DataFrame) -
     months = months.select("name", "username", F.date_format("_m", "yyyy-MM").alias("month"))
     logged = daily.select(F.col("author").alias("name"), "month").distinct()
     return months.join(logged, ["name", "month"], "left_anti").select("name", "username", "month")
+
+
+def kpi_by_author(kpis: DataFrame, notes: DataFrame) -> DataFrame:
+    """KPIs reported in notes per note author and local year: report count and sums.
+
+    Credits who brings in savings and outputs; descriptions have no author and are
+    left out. Sums are null when the author never reported that KPI in the year.
+    """
+    k = kpis.filter(F.col("note_id").isNotNull()).join(notes.select("note_id", "author"), "note_id")
+    return k.groupBy("author", F.year("time_kpi").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        *[F.sum(F.when(F.col("kpi_name") == n, F.col("kpi_value"))).cast("bigint").alias(n) for n in KPI_NAMES])
+
+
+def assignee_workload(issues: DataFrame, ledger: DataFrame, recent_days: int = 90) -> DataFrame:
+    """Open projects per assignee with their inferred duration and recent logged time.
+
+    An issue with several assignees counts for each. recent_s is the ledger time of
+    those projects whose local spent time lies within `recent_days` before the
+    latest ledger time.
+    """
+    from effortlens.operators.projects import infer_duration
+    latest = ledger.agg(F.max("time_spentat")).first()[0]
+    since = F.lit(latest.isoformat(sep=" ") if latest else None).cast("timestamp_ntz") - \
+        F.expr(f"INTERVAL {recent_days} DAYS")
+    open_issues = infer_duration(add_project_dimensions(issues.filter(F.col("state") == "opened")
+                                                        .select("iid", "assignee", "labels", "time_estimate",
+                                                                "total_time_spent")))
+    recent = ledger.filter(F.col("time_spentat") >= since).groupBy("iid") \
+        .agg(F.sum("timespent_s").alias("_recent"))
+    per_issue = open_issues.join(recent, "iid", "left").select(
+        F.explode(F.array_distinct(F.filter(F.split("assignee", ","), lambda a: a != ""))).alias("assignee"),
+        "iid", "duration_inferred_s", F.coalesce("_recent", F.lit(0)).alias("_recent"))
+    return per_issue.groupBy("assignee").agg(
+        F.count(F.lit(1)).alias("n_open"),
+        F.sum("duration_inferred_s").cast("bigint").alias("inferred_s"),
+        F.sum("_recent").cast("bigint").alias("recent_s"))

@@ -401,6 +401,16 @@ def run_unit_month_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unit_month_hours(_ledger(x), x.issues)
 
 
+def run_kpi_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return insights.kpi_by_author(_kpi_facts(x), x.notes)
+
+
+def run_assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return insights.assignee_workload(x.issues, _ledger(x))
+
+
 def run_monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.monthly_savings(_kpi_facts(Exports(spark, data_dir)))
 
