@@ -34,7 +34,7 @@ def effort_summary(ledger: DataFrame, issues: DataFrame, rounding: int = 3600) -
 def stale_open_projects(issues: DataFrame, notes: DataFrame, idle_days: int = 180) -> DataFrame:
     """Open issues whose last activity is more than `idle_days` before the latest activity."""
     last_note = notes.groupBy("iid").agg(F.max("created_at").alias("_last_note"))
-    # The reference instant is one scalar, computed by a global aggregate.
+    # The instant idle time is measured to: one scalar from a global aggregate.
     ref = issues.select(F.max("created_at").alias("t")) \
         .unionByName(notes.select(F.max("created_at").alias("t"))).agg(F.max("t")).first()[0]
     ref_col = F.lit(ref.isoformat(sep=" ") if ref is not None else None).cast("timestamp_ntz")

@@ -1,4 +1,4 @@
-"""Data-quality jobs: records the original tool would abort on, orphans, quarantine."""
+"""Data-quality jobs: unreadable records, orphan notes, and the ingest quarantine."""
 
 from __future__ import annotations
 

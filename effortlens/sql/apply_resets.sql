@@ -1 +1 @@
-SELECT note_id, iid, created_utc AS created_at, seconds, cancelled FROM judged
+SELECT note_id, iid, created_utc AS created_at, seconds, cancelled FROM entry_status

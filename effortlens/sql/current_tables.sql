@@ -42,7 +42,7 @@ valid AS (
 reset AS (
     SELECT iid, note_id, created_utc FROM cn WHERE body = 'removed time spent'
 ),
-judged AS (
+entry_status AS (
     SELECT v.*, EXISTS (SELECT 1 FROM reset r WHERE r.iid = v.iid AND
                         (r.created_utc > v.created_utc OR (r.created_utc = v.created_utc AND r.note_id > v.note_id)))
                 AS cancelled
@@ -53,7 +53,7 @@ ledger AS (
            CASE WHEN spent_date IS NOT NULL THEN CAST(spent_date AS TIMESTAMP)
                 ELSE timezone('Europe/Helsinki', timezone('UTC', created_utc)) END AS time_spentat,
            author AS spender, seconds AS timespent_s
-    FROM judged WHERE NOT cancelled AND iid IN (SELECT iid FROM ci)
+    FROM entry_status WHERE NOT cancelled AND iid IN (SELECT iid FROM ci)
 ),
 labelled AS (
     SELECT iid, pos, label,
