@@ -39,11 +39,23 @@ def _cancelled() -> F.Column:
     return F.coalesce(_order_key() < F.col("last_reset"), F.lit(False))
 
 
-def apply_resets(notes: DataFrame) -> DataFrame:
-    """Valid time entries with `cancelled` = a later reset exists on the same issue."""
+def apply_resets(notes: DataFrame, mode: str | None = None) -> DataFrame:
+    """Valid time entries with `cancelled` = a later reset exists on the same issue.
+
+    mode None keeps every entry with its flag; 'drop' removes cancelled entries (the
+    project-table view); 'zero' keeps them with 0 seconds (the activity-log view).
+    """
     entries = annotate_entries(notes).filter("valid")
-    return entries.join(last_resets(notes), "iid", "left") \
+    flagged = entries.join(last_resets(notes), "iid", "left") \
         .select("note_id", "iid", "created_at", "seconds", _cancelled().alias("cancelled"))
+    if mode == "drop":
+        return flagged.filter(~F.col("cancelled"))
+    if mode == "zero":
+        return flagged.withColumn("seconds", F.when(F.col("cancelled"), F.lit(0).cast("bigint"))
+                                  .otherwise(F.col("seconds")))
+    if mode is not None:
+        raise ValueError(f"unknown mode {mode!r}; use 'drop' or 'zero'")
+    return flagged
 
 
 def ledger_detail(notes: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

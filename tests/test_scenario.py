@@ -32,6 +32,8 @@ def test_resets(tables):
     issues, notes, _, _ = tables
     cancelled = {r.note_id: r.cancelled for r in ledger.apply_resets(notes).collect()}
     assert cancelled == {101: True, 103: False, 104: False, 201: False, 202: False, 301: False}
+    assert {r.note_id for r in ledger.apply_resets(notes, "drop").collect()} == {103, 104, 201, 202, 301}
+    assert {r.note_id: r.seconds for r in ledger.apply_resets(notes, "zero").collect()}[101] == 0
     impact = ledger.reset_impact(notes, issues).collect()
     assert [(r.note_id, r.cancelled_entries, r.cancelled_s) for r in impact] == [(102, 1, 18000)]
 
