@@ -13,7 +13,7 @@ from effortlens.operators import (activity, commands, entries, insights, labels,
                                   projects, quality, reports, timesheet, wide)
 from effortlens.sources import activity_csv, snapshot
 from effortlens.sources.exports import Exports, table_path
-from effortlens.workspace import run_dir
+from effortlens.workspace import checkpoint_root, run_dir
 
 REPORT_YEAR = 2024
 
@@ -417,8 +417,9 @@ def run_monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_effort_model(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Exports(spark, data_dir)
-    feats = model.effort_features(x.issues, x.notes, _ledger(x)).checkpoint(eager=True) \
-        if spark.sparkContext.getCheckpointDir() else model.effort_features(x.issues, x.notes, _ledger(x))
+    checkpoint_root(spark)
+    # Training reads the features several times; a reliable checkpoint computes them once.
+    feats = model.effort_features(x.issues, x.notes, _ledger(x)).checkpoint(eager=True)
     return model.effort_model(feats)
 
 
@@ -510,7 +511,7 @@ def run_notes_stream_activity_log(spark: SparkSession, data_dir: str) -> DataFra
     from effortlens.streaming.notes_stream import activity_final, activity_rows
     x = Exports(spark, data_dir)
     store = _stream(spark, data_dir, "stream_activity", activity_rows(x.command_defs))
-    return activity_final(store, x.issues, x.notes).select(*activity.ACTIVITY_COLUMNS)
+    return activity_final(store, x.issues).select(*activity.ACTIVITY_COLUMNS)
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,10 +130,10 @@ def activity_rows(defs: DataFrame, tz: str = LOCAL_TZ) -> Callable[[DataFrame, D
     return derive
 
 
-def activity_final(store: DataFrame, issues: DataFrame, notes_schema_df: DataFrame,
-                   tz: str = LOCAL_TZ) -> DataFrame:
+def activity_final(store: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Stored rows plus header rows of issues that no streamed note has touched."""
+    spark = store.sparkSession
     untouched = issues.join(store.select("iid").distinct(), "iid", "left_anti")
-    empty_kpis = note_kpis(store.sparkSession.createDataFrame([], KPI_FACTS_SCHEMA))
-    headers = activity_log(untouched, notes_schema_df.limit(0), empty_kpis, tz)
+    no_notes = spark.createDataFrame([], NOTES)
+    headers = activity_log(untouched, no_notes, note_kpis(spark.createDataFrame([], KPI_FACTS_SCHEMA)), tz)
     return store.unionByName(headers)

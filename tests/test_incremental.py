@@ -66,8 +66,7 @@ def test_stream_matches_batch_after_restart(spark, kind):
         "unit_month": (unit_month_rows(), unit_month_final),
         "daily": (daily_funding_rows(), daily_funding_final),
         "kpis": (kpi_rows(defs), lambda s: s.select("iid", "note_id", "line_no", "kpi_name", "kpi_value", "time_kpi")),
-        "activity": (activity_rows(defs), lambda s: activity_final(s, issues, _all_notes(spark, FILES))
-                     .select(*activity.ACTIVITY_COLUMNS)),
+        "activity": (activity_rows(defs), lambda s: activity_final(s, issues).select(*activity.ACTIVITY_COLUMNS)),
     }[kind]
 
     def expected(notes):
