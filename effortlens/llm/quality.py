@@ -11,13 +11,12 @@ through by `keep_good`.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortlens.llm.words import read, words
+from effortlens.llm.words import let, read, words
 
 #: Frequent function words of English, German, French and Spanish, in lower case.
 STOP_WORDS = (
@@ -48,11 +47,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 
-def _let(value: Column, then: Callable[[Column], Column]) -> Column:
-    """`then` applied to `value`, which is computed once however often `then` uses it."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
-
-
 def _windows(word: Column) -> Column:
     """(fingerprint, position) of every three-word window, sorted."""
     prints = F.transform(word, lambda w, i: F.struct(
@@ -79,7 +73,7 @@ def _measures(text: Column, word: Column, line: Column) -> Column:
         "word_chars": F.length(F.array_join(word, "")),
         "n_symbols": F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
         "n_dup_lines": F.size(line) - F.size(F.array_distinct(line)),
-        "n_repeat_words": _let(_windows(word), lambda w: _let(_repeated_at(w), _covered)),
+        "n_repeat_words": let(_windows(word), lambda w: let(_repeated_at(w), _covered)),
         "n_lines": F.size(line),
         "n_exclamations": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
         "n_stop_words": F.size(F.filter(word, lambda w: w.isin(STOP_WORDS))),
@@ -108,8 +102,8 @@ def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
     """A struct with the measures of `text`, `base_failed` and `kept`."""
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(
-        _let(words(text), lambda word: _let(lines, lambda line: _measures(whole, word, line))),
+    return let(
+        let(words(text), lambda word: let(lines, lambda line: _measures(whole, word, line))),
         lambda m: _judged(m, rules),
     )
 
