@@ -40,16 +40,27 @@ class Words(dict):
 
     def __init__(self, file: str) -> None:
         self.encoder = Tokenizer.from_file(file)
+        special = {i: t.content for i, t in self.encoder.get_added_tokens_decoder().items() if t.special}
+        self.mark, self.between = next(iter(special.items()), (-1, ""))
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, found in zip(part, self.encoder.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self[word] = np.array(found.ids, np.uint32).tobytes()
+        # A special token between words costs less than a call for each word.
+        joint = [w for w in new if self.between and self.between.encode() not in w]
+        alone = [w for w in new if not self.between or self.between.encode() in w]
+        parts = [joint[i:i + 200] for i in range(0, len(joint), 200)] + [[w] for w in alone]
+        for i in range(0, len(parts), 100):
+            texts = [self.between.join([w.decode() for w in part]) for part in parts[i:i + 100]]
+            for part, found in zip(parts[i:i + 100], self.encoder.encode_batch_fast(texts, add_special_tokens=False)):
+                ids = np.array(found.ids, np.uint32)
+                end = np.append(np.flatnonzero(ids == self.mark), len(ids)) if len(part) > 1 else [len(ids)]
+                packed, at = ids.tobytes(), 0
+                for word, stop in zip(part, end):
+                    self[word] = packed[4 * at:4 * stop]
+                    at = stop + 1
 
 
 @lru_cache(1)
