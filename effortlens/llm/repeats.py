@@ -149,9 +149,11 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, key, start, length): runs of suffixes whose first DEPTH bytes occur elsewhere.
-    `docs` has doc_id, key and text; documents are told apart by doc_id and key."""
+    `docs` has doc_id, key and text. The key is a short fingerprint of the text that tells
+    apart rows with one doc_id."""
     runs = stored(docs.mapInArrow(_find_runs, "doc_id long, key long, start long, length long, gram long, span long"), "repeat-runs")
-    often = runs.groupBy("gram").count().filter("count > 1").select("gram")
+    # Stored, so that the join deals both sides anew and can split a frequent string's runs.
+    often = stored(runs.groupBy("gram").count().filter("count > 1").select("gram"), "repeat-often")
     shared = stored(runs.join(often, "gram"), "repeat-shared")
     spans = shared.groupBy("gram", "span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "start", "length")).alias("one"))
     spans = stored(spans, "repeat-spans")
@@ -169,7 +171,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept): every document without the
     bytes that any repeated string of DEPTH bytes covers."""
-    docs = docs.select(docs["doc_id"].cast("long"), F.xxhash64("text").alias("key"), "text")
+    docs = docs.select(docs["doc_id"].cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 40).alias("key"), "text")
     spans = repeated_spans(docs).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
