@@ -50,9 +50,7 @@ def load_defs(defs: DataFrame, families: list[str] | None = None) -> list[Comman
     if families is not None:
         defs = defs.filter(F.col("family").isin(families))
     rows = defs.select("position", "name", "kind", "tag", "is_pattern", "family") \
-        .orderBy("position").limit(MAX_COMMAND_DEFS + 1).collect()
-    if len(rows) > MAX_COMMAND_DEFS:
-        raise ValueError(f"more than {MAX_COMMAND_DEFS} command definitions")
+        .orderBy("position").collect()
     return [CommandDef(int(r.position), r.name, r.kind, r.tag, bool(r.is_pattern), r.family)
             for r in rows]
 
@@ -81,7 +79,7 @@ def _starts(line: Column, d: CommandDef, ignore_case: bool = False) -> Column:
 
 def _rest(line: Column, d: CommandDef, ignore_case: bool = False) -> Column:
     if d.is_pattern:
-        return F.regexp_extract(line, ("(?si)" if ignore_case else "(?s)") + "^(?:" + d.tag + ")(.*)$", 1)
+        return F.regexp_replace(line, ("(?i)" if ignore_case else "") + r"\A(?:" + d.tag + ")", "")
     return F.substring(line, len(d.tag) + 1, 1 << 30)
 
 
@@ -195,7 +193,7 @@ def near_miss_commands(issues: DataFrame, notes: DataFrame, defs: DataFrame) ->
     builtin = load_defs(defs, ["kpi", "metadata"])
     texts = command_texts(issues, notes)
     exact_any = "^(?:" + "|".join(d.regex for d in builtin) + ")"
-    loose_any = r"(?mi)^\s*(?:" + "|".join(d.regex for d in builtin) + ")"
+    loose_any = r"(?miU)^\s*(?:" + "|".join(d.regex for d in builtin) + ")"
     lines = texts.filter(F.col("text").rlike(loose_any)) \
         .select("iid", "note_id", F.posexplode(F.split(F.col("text"), "\n", -1)).alias("_pos", "line")) \
         .withColumn("line_no", (F.col("_pos") + 1).cast("int"))

@@ -187,8 +187,9 @@ def staff_timesheet_gaps(staff: DataFrame, notes: DataFrame, daily: DataFrame) -
     latest = notes.agg(F.max("created_at").cast("date")).first()[0]
     start = F.trunc("start_date", "month")
     end = F.trunc(F.coalesce(F.col("end_date"), F.lit(latest.isoformat() if latest else None).cast("date")), "month")
-    months = staff.select(
-        "name", "username", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    # Employment that starts after the last month has no months yet.
+    span = F.when(start <= end, F.sequence(start, F.greatest(start, end), F.expr("INTERVAL 1 MONTH")))
+    months = staff.select("name", "username", F.explode(span).alias("_m"))
     months = months.select("name", "username", F.date_format("_m", "yyyy-MM").alias("month"))
     logged = daily.select(F.col("author").alias("name"), "month").distinct()
     return months.join(logged, ["name", "month"], "left_anti").select("name", "username", "month")
