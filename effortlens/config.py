@@ -75,9 +75,3 @@ BUILTIN_COMMANDS = [
     (13, "supervisor", "list", "/supervisors?", True, "metadata"),
     (14, "summary", "str", "/summary", False, "metadata"),
 ]
-
-# Largest command-definition table turned into column expressions.
-MAX_COMMAND_DEFS = 512
-
-# Largest number of one-hot columns a pivot may create; beyond it use the bridge tables.
-MAX_PIVOT_COLUMNS = 10000

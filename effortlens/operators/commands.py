@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from effortlens.config import KPI_NAMES, LOCAL_TZ, MAX_COMMAND_DEFS
+from effortlens.config import KPI_NAMES, LOCAL_TZ
 from effortlens.functions.durations import parse_duration
 from effortlens.functions.text import strip, strip_leading
 from effortlens.functions.timestamps import to_local

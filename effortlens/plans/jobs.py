@@ -287,7 +287,7 @@ def build_wide_table(spark: SparkSession, paths: dict[str, str], out: str) -> st
     other = spark.read.parquet(paths["other_labels"])
     w = wide.wide_projects(p, metadata=md, kpi_sums=kp, tasks=tasks,
                            label_hot=wide.pivot_labels(other), task_hot=wide.pivot_tasks(tasks))
-    w = w.select(*[F.col(f"`{c}`").alias(wide.safe_column_name(c)) for c in w.columns])
+    w = w.toDF(*wide.unique_names([wide.safe_column_name(c) for c in w.columns]))
     w.write.mode("overwrite").parquet(f"{out}/wide_projects")
     return f"{out}/wide_projects"
 
