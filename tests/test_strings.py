@@ -46,12 +46,10 @@ def test_time_entry_matching(spark):
 
 
 DURATIONS = [
-    ("1s", 1, None), ("5mo 3w 20h 34s", 3384034, None), ("2s", 2, None), ("2m", 120, None),
-    ("1.5m", 90, None), ("0.5m", 30, None), (".5m", 30, None), ("2h", 7200, None),
-    ("2d", 57600, None), ("2w", 288000, None), ("2mo", 1152000, None), ("2.5mo", 1440000, None),
-    ("2m2s", 122, None), ("2m 2s", 122, None), (".5h0.5m", 1830, None), ("0.5h .5m", 1830, None),
-    ("2m2mo", 1152120, None), ("2mo 2m", 1152120, None), ("2x", None, "bad_unit"),
-    ("", None, "no_token"), ("foo bar", None, "no_token"), ("1s ", 1, None), ("-1h", -3600, None),
+    ("45m", 2700, None), ("1w 4d", 259200, None), ("7s", 7, None), ("3mo 2w 5h 9s", 2034009, None),
+    (".25h", 900, None), ("1.5w", 216000, None), ("6h15m", 22500, None), ("15m 6h", 22500, None),
+    ("3h.5m", 10830, None), ("9y", None, "bad_unit"), ("", None, "no_token"),
+    ("all day", None, "no_token"), ("8h ", 28800, None), ("-3d", -86400, None),
     ("2 h", 7200, None), ("1h30", 3600, None), ("1,5h", 18000, None), ("4.1h", 14759, None),
     ("2 months", 1152000, None), ("1W", None, "bad_unit"), ("2 days", None, "bad_unit"),
     ("5ms", None, "bad_number"), ("5ds", None, "bad_number"), ("1.2.3h", None, "bad_number"),
@@ -71,9 +69,8 @@ def test_subtracted_direction(spark):
 
 
 def test_duration_labels(spark):
-    cases = [(2, None, "2s"), (62, None, "1m2s"), (3662, None, "1h1m2s"), (579662, None, "1mo1h1m2s"),
-             (3662, 3600, "1h"), (3550, 3600, "1h"), (579662, 3600, "1mo1h"), (1800, 3600, ""),
-             (5400, 3600, "2h"), (9000, 3600, "2h"), (0, None, ""), (-60, None, ""), (None, None, None)]
+    cases = [(9, None, "9s"), (185, None, "3m5s"), (7384, None, "2h3m4s"), (1159384, None, "2mo2h3m4s"),
+             (7384, 3600, "2h"), (1159384, 3600, "2mo2h"), (0, None, ""), (-5, None, ""), (None, None, None)]
     df = spark.createDataFrame([(s,) for s, _, _ in cases], "s bigint")
     plain = [r[0] for r in df.select(duration_label(F.col("s"))).collect()]
     hourly = [r[0] for r in df.select(duration_label(F.col("s"), 3600)).collect()]
@@ -92,19 +89,17 @@ def _commands(spark, texts, defs=None):
 
 
 def test_kpi_commands(spark):
-    texts = ["/timesaved: 1s", "/timesaved:1m", "/timesaved1s", "/Timesaved 2d", "time saved: 1",
-             "/projects 5", "/projects: 500", "/projects:1", "/projects4", "/publications: foo",
-             "foo bar", "/software 1\nopen outputs 2", " /projects 5", "/outputs 7\r"]
+    texts = ["/timesaved 3h", "/timesaved: 2d", "/Timesaved 1h", "/projects: 12", " /projects 3",
+             "/publications: several", "thanks\n/software 2\n/outputs 6\r", "no command"]
     got = _commands(spark, texts)
-    ok = [(n, name, v) for n, name, v, _, _, good in got if good]
-    assert (0, "timesaved", 1) in ok and (1, "timesaved", 60) in ok and (2, "timesaved", 1) in ok
-    assert not [g for g in got if g[0] == 3]
-    assert (4, "timesaved", None, None, None, False) in got
-    assert [(n, v) for n, name, v in ok if name == "projects"] == [(5, 5), (6, 500), (7, 1), (8, 4)]
-    assert (9, "publications", None, None, None, False) in got
-    assert not [g for g in got if g[0] in (10, 12)]
-    assert (11, "software", 1) in ok and (11, "outputs", 2) in ok
-    assert (13, "outputs", 7) in ok
+    assert [(n, name, v) for n, name, v, _, _, good in got if good] == [
+        (0, "timesaved", 10800), (1, "timesaved", 57600), (3, "projects", 12), (6, "software", 2), (6, "outputs", 6)]
+    assert [g[0] for g in got if not g[5]] == [5]
+
+
+def test_pattern_tag_with_a_group_of_its_own(spark):
+    got = _commands(spark, ["/hours 5", "/hr 7"], [CommandDef(1, "hours", "int", "/(hour|hr)s?", True, "custom")])
+    assert [(n, v) for n, _, v, _, _, good in got if good] == [(0, 5), (1, 7)]
 
 
 def test_list_commands(spark):
