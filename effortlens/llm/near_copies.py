@@ -83,8 +83,11 @@ def _parities(values: np.ndarray, bits: int) -> np.ndarray:
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b): enough pairs of distinct fingerprints within `max_bits` to connect all such
-    pairs. `prints` holds distinct values in the column print."""
-    radius = (max_bits + 1) // 2
+    pairs. `prints` holds distinct values in the column print. The distance must be even:
+    only then are all fingerprints at one variant within it."""
+    if max_bits % 2:
+        raise ValueError(f"max_bits must be even, not {max_bits}")
+    radius = max_bits // 2
     flips = _patterns(radius)
     n = prints.count()
     class_bits = max(5, int(np.ceil(np.log2(max(1, n * len(flips) / GROUP_VARIANTS)))))

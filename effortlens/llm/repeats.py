@@ -160,7 +160,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = spans.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).filter("kinds > 1 and fewest = 1").select("gram")
     open_ = spans.join(mixed, "gram").select("one.*", "gram", (F.col("n") == 1).cast("long").alias("alone"))
     open_ = open_.groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "length", "gram", "alone")).alias("runs"))
-    digits = _packed(docs).join(open_, ["doc_id", "key"]).mapInArrow(
+    packed = _packed(docs)
+    mine = packed["doc_id"].eqNullSafe(open_["doc_id"]) & (packed["key"] == open_["key"])
+    digits = packed.join(open_, mine).select(packed["doc_id"], packed["key"], "packed", "runs").mapInArrow(
         _spell, "doc_id long, key long, start long, digit long, gram long, alone long, decided boolean")
     equal = F.count("*").over(Window.partitionBy("digit", "gram"))
     last = digits.withColumn("equal", equal).filter("alone = 1 and (decided or equal > 1)").select("doc_id", "key", "start", F.lit(1).cast("long").alias("length"))
