@@ -1,6 +1,7 @@
 """Run one job from the command line and store its result.
 
     python -m effortlens <job> <export_folder> <output_folder> [--format parquet|csv|json]
+    python -m effortlens timesheet_run <export_folder> <output_folder> --name "Ada" --year 2024 --month 3
     python -m effortlens --list
 
 The job names are those of effortlens.plans.jobs (run_<job>). The output is written
@@ -10,6 +11,7 @@ with Spark, so the command works the same with spark-submit on a cluster.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark import SparkConf
@@ -28,6 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder with the export tables")
     parser.add_argument("out", nargs="?", help="folder to write the result to")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--year", type=int, help="calendar year, for reports and timesheets")
+    parser.add_argument("--month", type=int, help="month of the year, for timesheets")
+    parser.add_argument("--name", help="person, for timesheets")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     if args.list:
@@ -37,12 +42,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and out are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    run = getattr(jobs, f"run_{args.job}")
+    options = {k: v for k in ("name", "year", "month") if (v := getattr(args, k)) is not None}
+    for option in options.keys() - inspect.signature(run).parameters.keys():
+        parser.error(f"{args.job} takes no --{option}")
     builder = SparkSession.builder.appName(f"effortlens {args.job}")
     if not SparkConf().contains("spark.ui.enabled"):
         # A batch command needs no web page; pass --conf spark.ui.enabled=true to get one.
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    result = getattr(jobs, f"run_{args.job}")(spark, args.data_dir)
+    result = run(spark, args.data_dir, **options)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
         writer.option("header", "true").csv(args.out)

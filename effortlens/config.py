@@ -35,6 +35,9 @@ RESET_BODY = "removed time spent"
 # Body of the tracker note written when an issue is closed.
 CLOSED_BODY = "closed"
 
+# Start of the tracker note that sets a time estimate; the duration follows.
+ESTIMATE_PREFIX = "changed time estimate to "
+
 # First words of notes that do not count towards a project's representative year.
 NON_SUBSTANTIVE_WORDS = ["assigned", "changed", "subtracted"]
 

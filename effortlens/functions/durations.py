@@ -71,7 +71,8 @@ def parse_duration(text: Column, direction: Column | None = None, ignore_case: b
     if direction is not None:
         total = F.when(direction == "subtracted", -total).otherwise(total)
     seconds = F.when(error.isNull() & text.isNotNull(), total.try_cast("bigint"))
-    return F.struct(seconds.alias("seconds"), error.alias("error"))
+    too_large = F.when(text.isNotNull() & total.try_cast("bigint").isNull(), F.lit(ERROR_BAD_NUMBER))
+    return F.struct(seconds.alias("seconds"), F.coalesce(error, too_large).alias("error"))
 
 
 def duration_label(seconds: Column, rounding: int | None = None) -> Column:

@@ -25,6 +25,7 @@ from effortlens.config import KPI_NAMES, LOCAL_TZ
 from effortlens.functions.durations import parse_duration
 from effortlens.functions.text import strip, strip_leading
 from effortlens.functions.timestamps import to_local
+from effortlens.operators.busy import with_issue
 
 LIST_SPLIT = r", *"
 INTEGER = r"^[+-]?[0-9]+$"
@@ -64,7 +65,7 @@ def command_texts(issues: DataFrame, notes: DataFrame, tz: str = LOCAL_TZ) -> Da
     desc = issues.select("iid", F.lit(None).cast("long").alias("note_id"),
                          F.col("description").alias("text"),
                          F.lit(None).cast("timestamp_ntz").alias("created_at"))
-    on_issue = notes.join(issues.select("iid"), "iid", "left_semi")
+    on_issue = with_issue(notes, issues.select("iid"), "left_semi")
     bodies = on_issue.select("iid", "note_id", F.col("body").alias("text"), "created_at")
     return desc.unionByName(bodies).withColumn("time_local", to_local(F.col("created_at"), tz))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.config import LOCAL_TZ
+from effortlens.config import CLOSED_BODY, ESTIMATE_PREFIX, LOCAL_TZ, RESET_BODY
 from effortlens.functions.durations import parse_duration
+from effortlens.functions.text import first_word
 from effortlens.functions.timestamps import iso_date, local_midnight_utc
 
 # The whole body: direction, duration groups (digits then one or two lower-case
@@ -22,11 +23,16 @@ TIME_ENTRY = (r"(?d)^(added|subtracted) (\d++[a-z]{1,2}+(?: ?\d++[a-z]{1,2}+)*+
 
 
 def annotate_entries(notes: DataFrame) -> DataFrame:
-    """Add time-entry columns to every note, null where the body is no time entry.
+    """Add what the jobs read from note bodies; notes that have it already stay as they are.
 
-    Columns: is_entry, direction, duration, date_text, spent_date, seconds, error,
-    valid (no duration error and no bad date). Row-local: no join or shuffle.
+    Time entries: is_entry, direction, duration, date_text, spent_date, seconds, error and
+    valid (no duration error and no bad date), null where the body is no time entry.
+    Others: is_reset, is_closed, first_word, and estimate_s for a newly set time estimate.
+    Row-local, and columns nobody asks for cost nothing. Applied before the latest version
+    of a note is chosen, it keeps whole bodies out of the shuffle.
     """
+    if "is_entry" in notes.columns:
+        return notes
     body = F.col("body")
     cheap = body.startswith("added ") | body.startswith("subtracted ")
     is_entry = F.coalesce(cheap & body.rlike(TIME_ENTRY), F.lit(False))
@@ -44,9 +50,16 @@ def annotate_entries(notes: DataFrame) -> DataFrame:
         .withColumn("error", F.col("_d.error")).drop("_d")
     # Checked with one regex rather than the token parse, so filters on `valid`
     # pushed below this projection stay cheap.
+    # Up to 15 characters can't exceed the range of seconds.
     valid = F.col("is_entry") & F.coalesce(F.col("duration").rlike(KNOWN_UNITS), F.lit(False)) & \
+        ((F.length("duration") <= 15) | F.col("error").isNull()) & \
         (F.col("date_text").isNull() | F.col("spent_date").isNotNull())
-    return out.withColumn("valid", valid)
+    estimate = parse_duration(F.substring(body, len(ESTIMATE_PREFIX) + 1, 1 << 30))["seconds"]
+    return out.withColumn("valid", valid) \
+        .withColumn("is_reset", F.coalesce(body == RESET_BODY, F.lit(False))) \
+        .withColumn("is_closed", F.coalesce(body == CLOSED_BODY, F.lit(False))) \
+        .withColumn("first_word", first_word(body)) \
+        .withColumn("estimate_s", F.when(F.col("system") & body.startswith(ESTIMATE_PREFIX), estimate))
 
 
 ENTRY_COLUMNS = ["note_id", "iid", "author", "created_at", "direction", "duration",

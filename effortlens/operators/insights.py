@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from effortlens.config import KPI_NAMES
 from effortlens.functions.durations import duration_label
 from effortlens.functions.timestamps import year_month
+from effortlens.operators.busy import with_issue
 from effortlens.operators.labels import add_project_dimensions
 
 
 def _with_dims(ledger: DataFrame, issues: DataFrame, *cols: str) -> DataFrame:
     dims = add_project_dimensions(issues.select("iid", "labels")).select("iid", *cols)
-    return ledger.join(dims, "iid", "left")
+    return with_issue(ledger, dims, "left")
 
 
 def duration_summary(df: DataFrame, by: list[str], seconds: str, rounding: int | None = 3600) -> DataFrame:

@@ -6,16 +6,17 @@ of its issue (earlier in creation order, ties broken by note_id), whoever wrote
 One long-running issue can hold a large share of all notes, so nothing here sorts an
 issue's notes in one task: cancellation compares each entry with the issue's last
 reset (a per-issue aggregate joined back on iid), and `reset_impact` counts resets
-in per-day buckets before taking a running sum over each issue's days.
+in hours before taking a running sum over each issue's hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from effortlens.config import LOCAL_TZ, RESET_BODY
+from effortlens.config import LOCAL_TZ
 from effortlens.functions.timestamps import to_local, year_month
+from effortlens.operators.busy import count_before, with_issue
 from effortlens.operators.entries import annotate_entries
 
 
@@ -30,7 +31,7 @@ def last_resets(notes: DataFrame) -> DataFrame:
     note columns as the entry branch, letting Spark reuse one deduplicating shuffle.
     """
     last = F.max(F.struct("created_at", "note_id", "author"))
-    return notes.filter(F.col("body") == RESET_BODY).groupBy("iid").agg(last.alias("_last")) \
+    return annotate_entries(notes).filter("is_reset").groupBy("iid").agg(last.alias("_last")) \
         .select("iid", F.struct(F.col("_last.created_at").alias("created_at"),
                                 F.col("_last.note_id").alias("note_id")).alias("last_reset"))
 
@@ -46,7 +47,7 @@ def apply_resets(notes: DataFrame, mode: str | None = None) -> DataFrame:
     project-table view); 'zero' keeps them with 0 seconds (the activity-log view).
     """
     entries = annotate_entries(notes).filter("valid")
-    flagged = entries.join(last_resets(notes), "iid", "left") \
+    flagged = with_issue(entries, last_resets(notes), "left") \
         .select("note_id", "iid", "created_at", "seconds", _cancelled().alias("cancelled"))
     if mode == "drop":
         return flagged.filter(~F.col("cancelled"))
@@ -60,14 +61,13 @@ def apply_resets(notes: DataFrame, mode: str | None = None) -> DataFrame:
 
 def ledger_detail(notes: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Surviving entries of current issues with stated date and creation time kept."""
-    entries = annotate_entries(notes).filter("valid") \
-        .join(issues.select("iid"), "iid", "left_semi")
-    kept = entries.join(last_resets(notes), "iid", "left").filter(~_cancelled())
+    per_issue = issues.select("iid").join(last_resets(notes), "iid", "left")
+    kept = with_issue(annotate_entries(notes).filter("valid"), per_issue).filter(~_cancelled())
     spentat = F.coalesce(F.col("spent_date").cast("timestamp_ntz"), to_local(F.col("created_at"), tz))
     return kept.select(
         "note_id", "iid", spentat.alias("time_spentat"), F.col("author").alias("spender"),
         year_month(spentat).alias("yearmonth"), F.col("seconds").alias("timespent_s"),
-        "spent_date", "created_at")
+        "spent_date", "created_at", "username")
 
 
 LEDGER_COLUMNS = ["note_id", "iid", "time_spentat", "spender", "yearmonth", "timespent_s"]
@@ -89,30 +89,10 @@ def late_time_entries(notes: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -
 
 
 def reset_epochs(notes: DataFrame, issues: DataFrame) -> DataFrame:
-    """Valid entries and resets of current issues with `epoch` = resets before the row.
-
-    Resets are counted within (issue, UTC hour) buckets by a window, and the counts of
-    earlier hours come from a running sum over each issue's hour buckets, so no window
-    holds more than one issue-hour of notes or one issue's list of active hours (bounded
-    by the time span, not by the number of notes).
-    """
-    a = annotate_entries(notes).join(issues.select("iid"), "iid", "left_semi")
-    is_reset = F.col("body") == RESET_BODY
-    ev = a.filter(F.col("valid") | is_reset).select(
-        "iid", "note_id", "created_at", "author", "seconds",
-        F.coalesce(is_reset, F.lit(False)).alias("is_reset"),
-        F.date_trunc("hour", F.col("created_at")).alias("bucket"))
-    in_bucket = Window.partitionBy("iid", "bucket").orderBy("created_at", "note_id") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("_before_in_bucket",
-                       F.coalesce(F.sum(F.col("is_reset").cast("long")).over(in_bucket), F.lit(0)))
-    per_bucket = ev.groupBy("iid", "bucket").agg(F.sum(F.col("is_reset").cast("long")).alias("_n"))
-    earlier = Window.partitionBy("iid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select("iid", "bucket",
-                                   F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before_bucket"))
-    return ev.join(per_bucket, ["iid", "bucket"]) \
-        .withColumn("epoch", F.col("_before_bucket") + F.col("_before_in_bucket")) \
-        .drop("_before_bucket", "_before_in_bucket", "bucket")
+    """Valid entries and resets of current issues with `epoch` = resets before the row."""
+    events = annotate_entries(notes).filter(F.col("valid") | F.col("is_reset")).select(
+        "iid", "note_id", "created_at", "author", "seconds", "spent_date", "is_reset")
+    return count_before(with_issue(events, issues.select("iid"), "left_semi"), "is_reset", "created_at", "note_id")
 
 
 def reset_impact(notes: DataFrame, issues: DataFrame) -> DataFrame:
@@ -126,3 +106,26 @@ def reset_impact(notes: DataFrame, issues: DataFrame) -> DataFrame:
         "note_id", "iid", "author", "created_at",
         F.coalesce("cancelled_entries", F.lit(0)).cast("bigint").alias("cancelled_entries"),
         F.coalesce("cancelled_s", F.lit(0)).cast("bigint").alias("cancelled_s"))
+
+
+def month_close(notes: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Seconds per project and work month in the month they are booked, once and for all.
+
+    An entry is booked in its work month, or in the month it was written if that is later.
+    The reset that cancels it books the opposite amount in the reset's month, so months
+    that are closed never change.
+    """
+    events = reset_epochs(notes, issues)
+    written = year_month(to_local(F.col("created_at"), tz))
+    resets = events.filter("is_reset").select("iid", (F.col("epoch") + 1).alias("epoch"), written.alias("reset_month")) \
+        .withColumnsRenamed({"iid": "of", "epoch": "of_epoch"})
+    # Summed first, so that a busy issue is a few rows in the join.
+    entries = events.filter(~F.col("is_reset")).groupBy(
+        "iid", (F.col("epoch") + 1).alias("epoch"), written.alias("written"),
+        F.coalesce(year_month(F.col("spent_date")), written).alias("work_month")).agg(F.sum("seconds").alias("s"))
+    booked = entries.join(resets, (F.col("iid") == F.col("of")) & (F.col("epoch") == F.col("of_epoch")), "left")
+    posting = lambda month, amount: F.struct(F.greatest("work_month", month).alias("posting_month"), amount.alias("s"))
+    both = F.array(posting("written", F.col("s")), F.when(F.col("reset_month").isNotNull(), posting("reset_month", -F.col("s"))))
+    return booked.select("iid", "work_month", F.inline(F.array_compact(both))) \
+        .groupBy("iid", "work_month", "posting_month").agg(F.sum("s").cast("bigint").alias("posted_s")) \
+        .withColumn("is_correction", F.col("posting_month") > F.col("work_month"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from effortlens.config import SIZE_SECONDS
 from effortlens.functions.timestamps import ISO_DATE, iso_date, utc_instant
+from effortlens.operators.busy import with_issue
 from effortlens.operators.commands import command_texts, load_defs, parse_commands
 from effortlens.operators.entries import annotate_entries
 from effortlens.operators.labels import add_project_dimensions, classify_labels
+from effortlens.sources.exports import latest_version
 
 REJECT_COLUMNS = ["source", "iid", "note_id", "line_no", "reason", "text"]
 
@@ -21,7 +23,7 @@ def rejected_records(issues: DataFrame, notes: DataFrame, defs: DataFrame) -> Da
     stated date does not exist; value: a command whose value fails to read; label:
     a label with extra separators; size: a size outside the known classes.
     """
-    on_issue = notes.join(issues.select("iid"), "iid", "left_semi")
+    on_issue = with_issue(notes, issues.select("iid"), "left_semi")
     a = annotate_entries(on_issue).filter("is_entry")
     reason = F.when(F.col("error").isNotNull(), F.lit("duration")) \
         .when(F.col("date_text").isNotNull() & F.col("spent_date").isNull(), F.lit("date"))
@@ -70,14 +72,19 @@ def _superseded(raw: DataFrame, key: str) -> DataFrame:
     return raw.join(latest, key).filter(ts < F.col("_latest"))
 
 
-def quarantine_issues(raw_issues: DataFrame) -> DataFrame:
+def _row_faults(due_date: bool) -> F.Column:
+    """What is wrong with a raw row by itself."""
     created, updated = utc_instant(F.col("created_at")), utc_instant(F.col("updated_at"))
-    due = F.col("due_date")
-    checks = F.array(
-        F.when(created.isNull() | updated.isNull(), F.lit("bad_timestamp")),
-        F.when(due.isNotNull() & iso_date(due).isNull(), F.lit("bad_due_date")),
-        F.when(updated < created, F.lit("updated_before_created")))
-    rowwise = raw_issues.select("iid", "updated_at", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("reason"))
+    checks = [F.when(created.isNull() | updated.isNull(), F.lit("bad_timestamp")),
+              F.when(updated < created, F.lit("updated_before_created"))]
+    if due_date:
+        due = F.col("due_date")
+        checks.append(F.when(due.isNotNull() & iso_date(due).isNull(), F.lit("bad_due_date")))
+    return F.array_compact(F.array(*checks))
+
+
+def quarantine_issues(raw_issues: DataFrame) -> DataFrame:
+    rowwise = raw_issues.select("iid", "updated_at", F.explode(_row_faults(due_date=True)).alias("reason"))
     dup = _copies(raw_issues).select("iid", "updated_at", F.lit("duplicate_row").alias("reason"))
     sup = _superseded(raw_issues, "iid").select("iid", "updated_at", F.lit("superseded").alias("reason"))
     return rowwise.unionByName(dup).unionByName(sup).select(
@@ -85,12 +92,7 @@ def quarantine_issues(raw_issues: DataFrame) -> DataFrame:
 
 
 def quarantine_notes(raw_notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
-    created, updated = utc_instant(F.col("created_at")), utc_instant(F.col("updated_at"))
-    checks = F.array(
-        F.when(created.isNull() | updated.isNull(), F.lit("bad_timestamp")),
-        F.when(updated < created, F.lit("updated_before_created")))
-    rowwise = raw_notes.select("iid", "note_id", "updated_at",
-                               F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("reason"))
+    rowwise = raw_notes.select("iid", "note_id", "updated_at", F.explode(_row_faults(due_date=False)).alias("reason"))
     orphan = raw_notes.join(raw_issues.select("iid").distinct(), "iid", "left_anti") \
         .select("iid", "note_id", "updated_at", F.lit("orphan_note").alias("reason"))
     dup = _copies(raw_notes).select("iid", "note_id", "updated_at", F.lit("duplicate_row").alias("reason"))
@@ -104,21 +106,14 @@ def ingest_quarantine(raw_issues: DataFrame, raw_notes: DataFrame) -> DataFrame:
     return quarantine_issues(raw_issues).unionByName(quarantine_notes(raw_notes, raw_issues))
 
 
-BLOCKING = ["bad_timestamp", "updated_before_created"]
-
-
-def clean_current(raw_issues: DataFrame, raw_notes: DataFrame,
-                  quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current issues and notes built only from rows without a blocking reason.
+def clean_current(raw_issues: DataFrame, raw_notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest version of every issue and note, unchanged, if nothing is wrong with it.
 
-    Rows with unreadable or inconsistent time stamps are set aside; repeats,
-    superseded versions, orphans and bad due dates are resolved by taking the
-    current version (a bad due date reads as null).
+    A faulty latest version takes its key out; an older version never stands in for it.
+    Notes of unknown issues are left out.
     """
-    from effortlens.sources.exports import current_issues, current_notes, type_issues, type_notes
-    blocked = quarantine.filter(F.col("reason").isin(*BLOCKING))
-    bad_i = blocked.filter(F.col("source") == "issues").select("iid", "updated_at").distinct()
-    bad_n = blocked.filter(F.col("source") == "notes").select("note_id", "updated_at").distinct()
-    issues = raw_issues.join(bad_i, ["iid", "updated_at"], "left_anti")
-    notes = raw_notes.join(bad_n, ["note_id", "updated_at"], "left_anti")
-    return current_issues(type_issues(issues)), current_notes(type_notes(notes))
+    def latest(raw: DataFrame, key: str, due_date: bool) -> DataFrame:
+        dated = raw.withColumn("_updated", utc_instant(F.col("updated_at")))
+        return latest_version(dated, key, "_updated").drop("_updated").filter(F.size(_row_faults(due_date)) == 0)
+    notes = with_issue(latest(raw_notes, "note_id", False), raw_issues.select("iid").distinct(), "left_semi")
+    return latest(raw_issues, "iid", True), notes.select(raw_notes.columns)

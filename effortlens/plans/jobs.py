@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from effortlens.config import KPI_NAMES
-from effortlens.operators import (activity, commands, entries, insights, labels, ledger, model,
-                                  projects, quality, reports, timesheet, wide)
+from effortlens.config import KPI_NAMES, LOCAL_TZ
+from effortlens.functions.timestamps import to_local
+from effortlens.operators import (activity, commands, entries, history, insights, labels, ledger, model,
+                                  planning, projects, quality, reports, sharing, timesheet, wide)
 from effortlens.sources import activity_csv, snapshot
-from effortlens.sources.exports import Exports, table_path
+from effortlens.sources.exports import (RAW_ISSUES, RAW_NOTES, Exports, current_notes, scan,
+                                        table_path)
 from effortlens.workspace import checkpoint_root, run_dir
 
 REPORT_YEAR = 2024
@@ -141,69 +143,97 @@ def run_orphan_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table and the clean current rows; return the quarantine."""
-    from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, scan
     raw_i = scan(spark, table_path(data_dir, "issues"), RAW_ISSUES)
     raw_n = scan(spark, table_path(data_dir, "notes"), RAW_NOTES)
     q = quality.ingest_quarantine(raw_i, raw_n)
     out = run_dir(spark, "ingest_quarantine")
     q.write.mode("overwrite").parquet(f"{out}/quarantine")
-    stored = spark.read.parquet(f"{out}/quarantine")
-    issues, notes = quality.clean_current(raw_i, raw_n, stored)
+    issues, notes = quality.clean_current(raw_i, raw_n)
     issues.write.mode("overwrite").parquet(f"{out}/clean_issues")
     notes.write.mode("overwrite").parquet(f"{out}/clean_notes")
-    return stored
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 # Activity log and reports ------------------------------------------------------------
 
-def _activity(x: Exports) -> DataFrame:
+def activity_rows(x: Exports) -> DataFrame:
     return activity.activity_log(x.issues, x.notes, commands.note_kpis(_kpi_facts(x)))
 
 
+def _time_log(x: Exports) -> DataFrame:
+    """The activity log without KPIs, for reports on time."""
+    return activity.activity_log(x.issues, x.notes)
+
+
 def run_activity_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the activity log as CSV and return it as read back."""
     out = run_dir(spark, "activity_log")
-    activity_csv.write_activity_csv(_activity(Exports(spark, data_dir)), f"{out}/activity.csv")
+    activity_csv.write_activity_csv(activity_rows(Exports(spark, data_dir)), f"{out}/activity.csv")
     return activity_csv.read_activity_csv(spark, f"{out}/activity.csv")
 
 
-def run_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the activity log, read it back and write every report over it."""
+def run_activity_report(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Write the activity log, read it back and write every report over it, or over one year."""
     out = run_dir(spark, "activity_report")
-    activity_csv.write_activity_csv(_activity(Exports(spark, data_dir)), f"{out}/activity.csv")
+    activity_csv.write_activity_csv(activity_rows(Exports(spark, data_dir)), f"{out}/activity.csv")
     log = activity_csv.read_activity_csv(spark, f"{out}/activity.csv")
-    savings = reports.projects_with_savings(log)
-    cumulative = reports.cumulative_spent_saved(savings)
-    reports.time_per_unit_month(log).write.mode("overwrite").parquet(f"{out}/time_per_unit_month")
-    reports.author_unit_share(log).write.mode("overwrite").parquet(f"{out}/author_unit_share")
-    savings.write.mode("overwrite").parquet(f"{out}/projects_with_savings")
-    cumulative.write.mode("overwrite").parquet(f"{out}/cumulative_spent_saved")
-    reports.spent_saved_series(cumulative).write.mode("overwrite").parquet(f"{out}/spent_saved_series")
+    if year is not None:
+        log = reports.filter_year(log, year)
+    _write_reports(log, out)
     return reports.time_per_unit(log)
 
 
-def run_filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.filter_year(_activity(Exports(spark, data_dir)), REPORT_YEAR)
+def _write_reports(log: DataFrame, out: str, *by: str) -> None:
+    savings = reports.projects_with_savings(log, *by)
+    cumulative = reports.cumulative_spent_saved(savings, *by)
+    for name, table in {
+        "time_per_unit_month": reports.time_per_unit_month(log, *by),
+        "author_unit_share": reports.author_unit_share(log, *by),
+        "projects_with_savings": savings,
+        "cumulative_spent_saved": cumulative,
+        "spent_saved_series": reports.spent_saved_series(cumulative, *by),
+    }.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+
+
+def run_yearly_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report for each calendar year; returns the time per year and unit."""
+    out = run_dir(spark, "yearly_reports")
+    year = F.year(to_local(F.col("time"), LOCAL_TZ)).alias("year")
+    activity_rows(Exports(spark, data_dir)).select("*", year).write.parquet(f"{out}/log")
+    log = spark.read.parquet(f"{out}/log")
+    _write_reports(log, out, "year")
+    return reports.time_per_unit(log, "year")
+
+
+def import_activity_csv(spark: SparkSession, csv: str, out: str) -> DataFrame:
+    """Store activity CSV files of any layout where reports can read them."""
+    activity_csv.read_activity_csv(spark, csv).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).drop("note_id")
+
+
+def run_filter_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    return reports.filter_year(activity_rows(Exports(spark, data_dir)), year)
 
 
 def run_time_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_per_unit(_activity(Exports(spark, data_dir)))
+    return reports.time_per_unit(_time_log(Exports(spark, data_dir)))
 
 
 def run_time_per_unit_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.time_per_unit_month(_activity(Exports(spark, data_dir)))
+    return reports.time_per_unit_month(_time_log(Exports(spark, data_dir)))
 
 
 def run_author_unit_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.author_unit_share(_activity(Exports(spark, data_dir)))
+    return reports.author_unit_share(_time_log(Exports(spark, data_dir)))
 
 
 def run_projects_with_savings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.projects_with_savings(_activity(Exports(spark, data_dir)))
+    return reports.projects_with_savings(activity_rows(Exports(spark, data_dir)))
 
 
 def run_cumulative_spent_saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cumulative_spent_saved(reports.projects_with_savings(_activity(Exports(spark, data_dir))))
+    return reports.cumulative_spent_saved(reports.projects_with_savings(activity_rows(Exports(spark, data_dir))))
 
 
 def run_spent_saved_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,23 +330,29 @@ def run_wide_project_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Timesheets ----------------------------------------------------------------------------
 
-def run_daily_funding_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_daily_funding_hours(spark: SparkSession, data_dir: str, name: str | None = None,
+                            year: int | None = None, month: int | None = None) -> DataFrame:
     x = Exports(spark, data_dir)
-    return timesheet.daily_funding_hours(x.issues, x.notes)
+    return timesheet.daily_funding_hours(x.issues, x.notes, name=name, year=year, month=month)
 
 
 def run_active_funding_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return timesheet.active_funding_types(run_daily_funding_hours(spark, data_dir))
 
 
-def run_timesheet_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one timesheet per person and month (partitioned folders) and return all."""
+def run_timesheet_run(spark: SparkSession, data_dir: str, name: str | None = None,
+                      year: int | None = None, month: int | None = None) -> DataFrame:
+    """Write one timesheet per person and month and return all; optionally for one person,
+    year or month only."""
     out = run_dir(spark, "timesheets")
-    sheet = timesheet.monthly_timesheet(run_daily_funding_hours(spark, data_dir))
-    # One writer per person-month folder: co-locate each sheet's days first.
-    sheet.repartition("author", "month").write.mode("overwrite") \
-        .partitionBy("author", "month").parquet(f"{out}/timesheets")
-    return spark.read.parquet(f"{out}/timesheets").select("author", "month", "date", "billed", "base_hours")
+    daily = run_daily_funding_hours(spark, data_dir, name, year, month)
+    timesheet.write_timesheets(timesheet.monthly_timesheet(daily), f"{out}/timesheets")
+    return timesheet.read_timesheets(spark, f"{out}/timesheets")
+
+
+def run_timesheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return timesheet.timesheet_audit(x.issues, x.notes, x.staff)
 
 
 def run_staff_timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,6 +459,51 @@ def run_effort_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.effort_model(feats)
 
 
+# Planning, history and sharing -----------------------------------------------------------
+
+def run_backlog_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.backlog_by_month(Exports(spark, data_dir).issues)
+
+
+def run_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return planning.estimate_accuracy(x.issues, x.notes, _ledger(x))
+
+
+def run_project_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return planning.project_rule_check(x.issues, x.notes, x.command_defs)
+
+
+def run_staff_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return planning.staff_utilisation(x.staff, x.issues, x.notes)
+
+
+def run_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return ledger.month_close(x.notes, x.issues)
+
+
+def run_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return history.label_history(x.issues, current_notes(history.with_label_changes(x.raw_notes)), x.label_ids)
+
+
+def run_status_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_stays(run_label_history(spark, data_dir))
+
+
+def run_shareable_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pseudonymous ledger and the project table of reportable projects."""
+    x, out = Exports(spark, data_dir), run_dir(spark, "shareable")
+    issues = sharing.reportable(x.issues)
+    sharing.shareable_ledger(ledger.time_ledger(x.notes, issues), issues).write.parquet(f"{out}/ledger")
+    sharing.shareable_projects(issues, projects.representative_year(issues, x.notes), wide.pivot_kpis(
+        commands.kpi_facts(issues, x.notes, x.command_defs))).write.parquet(f"{out}/projects")
+    return spark.read.parquet(f"{out}/ledger")
+
+
 # Snapshots -------------------------------------------------------------------------------
 
 def _snapshot(x: Exports) -> DataFrame:

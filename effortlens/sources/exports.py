@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effortlens.functions.timestamps import iso_date, utc_instant
+from effortlens.operators.entries import annotate_entries
 
 PERSON = T.StructType([
     T.StructField("username", T.StringType()),
@@ -91,6 +92,11 @@ LABEL_CATALOG = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+LABEL_IDS = T.StructType([
+    T.StructField("label_id", T.LongType()),
+    T.StructField("label_name", T.StringType()),
+])
+
 COMMAND_DEFS = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("name", T.StringType()),
@@ -200,7 +206,7 @@ class Exports:
         self.raw_issues = read_issues(spark, table_path(data_dir, "issues"))
         self.raw_notes = read_notes(spark, table_path(data_dir, "notes"))
         self.issues = current_issues(self.raw_issues)
-        self.notes = current_notes(self.raw_notes)
+        self.notes = current_notes(annotate_entries(self.raw_notes))
 
     def materialize(self, folder: str) -> "Exports":
         """Write the current issues and notes under `folder` and read them back.
@@ -209,7 +215,7 @@ class Exports:
         stored copies cut the lineage back to the raw exports.
         """
         self.issues.write.mode("overwrite").parquet(f"{folder}/current_issues")
-        self.notes.write.mode("overwrite").parquet(f"{folder}/current_notes")
+        self.notes.select(NOTES.names).write.mode("overwrite").parquet(f"{folder}/current_notes")
         self.issues = self.spark.read.schema(ISSUES).parquet(f"{folder}/current_issues")
         self.notes = self.spark.read.schema(NOTES).parquet(f"{folder}/current_notes")
         return self
@@ -222,6 +228,10 @@ class Exports:
     def staff(self) -> DataFrame:
         return read_staff(self.spark, table_path(self.data_dir, "staff"))
 
+    @property
+    def label_ids(self) -> DataFrame:
+        return scan(self.spark, table_path(self.data_dir, "label_ids"), LABEL_IDS)
+
     @property
     def label_catalog(self) -> DataFrame:
         return read_label_catalog(self.spark, table_path(self.data_dir, "label_catalog"))

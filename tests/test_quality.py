@@ -42,9 +42,9 @@ def test_quarantine_reasons(spark):
         ("notes", 99, 11, "2021-01-01T00:00:00Z", "orphan_note"): 2,
         ("notes", 99, 11, "2021-01-01T00:00:00Z", "duplicate_row"): 1,
     })
-    clean_i, clean_n = quality.clean_current(ri, rn, quality.ingest_quarantine(ri, rn))
+    clean_i, clean_n = quality.clean_current(ri, rn)
     assert sorted(r.iid for r in clean_i.collect()) == [1]
-    assert {r.note_id: r.body for r in clean_n.collect()} == {10: "edited", 11: "x"}
+    assert {r.note_id: r.body for r in clean_n.collect()} == {10: "edited"}
 
 
 def test_near_miss_commands(spark):
