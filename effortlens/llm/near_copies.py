@@ -12,7 +12,8 @@ lists those variants. The number of classes follows the number of fingerprints.
 
 Null and empty texts have fingerprint zero, which links like any other. Texts shorter than
 a shingle are one shingle. Repeated rows get the same result. Other columns are ignored by
-`near_copies` and passed through by `keep_one`.
+`near_copies` and passed through by `keep_one`, which tells rows apart by a key of its own,
+so null and repeated doc_ids neither lose a text nor keep a copy.
 """
 
 from __future__ import annotations
@@ -149,10 +150,13 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each group, columns unchanged."""
-    found = near_copies(docs.select("doc_id", "text"), shingle_words, max_bits)
-    chosen = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi")
+    """One row of each group, columns unchanged: that with the smallest doc_id, null ids last."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"))
+    # Row numbers depend on how the input is read, so they are written once.
+    keyed = stored(docs.select(F.struct("*").alias("doc"), key.alias("key")), "simhash-rows")
+    found = near_copies(keyed.select(F.col("key").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    chosen = found.filter(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias("chosen"))
+    return keyed.join(chosen, F.col("key.row") == F.col("chosen"), "left_semi").select("doc.*")
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

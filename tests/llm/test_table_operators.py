@@ -48,6 +48,16 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    story = lambda k: " ".join(f"w{i * k % 97} x{i * k % 89}" for i in range(80))
+    rows = [(None, story(2), "a"), (None, story(3), "b"), (1, story(4), "c"), (1, story(4), "c"), (1, story(4), "c"),
+            (1, story(5), "d"), (0, story(5), "e"), (1, story(6), "f"), (None, story(6), "g"), (None, story(3), "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string").repartition(3)
+    kept = near_copies.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.key for r in kept.collect()) == ["a", "b", "c", "e", "f"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for job in (quality.quality_report, near_copies.near_copies, secrets.secret_report, mixing.mix_report, repeats.remove_repeats):
