@@ -10,6 +10,7 @@ blocks follows the number of rows.
 
 Vectors that are null or hold null or non-finite components take no part. Vectors of
 different lengths are never compared. Rows that share a vec_id count as the query's own.
+Repeated rows count once; different vectors under one vec_id are queries of their own.
 Scores are exact below 2**53. Other columns are ignored.
 """
 
@@ -52,48 +53,53 @@ def codes(vectors: DataFrame) -> DataFrame:
 
 
 def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """(query_id, vec_id, score) of the k best vectors for every query."""
+    """(position of the query, vec_id, score) of the k best vectors for every query."""
     corner = np.floor(vectors / CELL) * CELL
     low = corner @ queries.T + (CELL - 1) * np.minimum(queries, 0).sum(1)
     width = (CELL - 1) * np.abs(queries).sum(1)
     low = low.T
-    # One more than k, since the query itself may be among them.
-    n = min(k + 1, len(ids))
+    # The query's own rows come last, so they are among the first k only if there are too few others.
+    own = query_ids[:, None] == ids
+    low[own] = -np.inf
+    n = min(k, len(ids))
     first = np.argpartition(-low, n - 1, axis=1)[:, :n]
-    certain = np.einsum("qnd,qd->qn", vectors[first], queries).min(1)
-    q, v = np.nonzero(low + width[:, None] >= certain[:, None])
-    score = np.concatenate([np.einsum("nd,nd->n", queries[q[i:i + 65536]], vectors[v[i:i + 65536]]) for i in range(0, len(q), 65536)])
-    keep = (score >= certain[q]) & (query_ids[q] != ids[v])
+    certain = np.einsum("qnd,qd->qn", vectors[first], queries)
+    certain = np.where(np.take_along_axis(own, first, 1), -np.inf, certain).min(1)
+    q, v = np.nonzero((low + width[:, None] >= certain[:, None]) & ~own)
+    score = np.concatenate([np.einsum("nd,nd->n", queries[q[i:i + 65536]], vectors[v[i:i + 65536]]) for i in range(0, max(1, len(q)), 65536)])
+    keep = score >= certain[q]
     q, v, score = q[keep], v[keep], score[keep]
     order = np.lexsort((ids[v], -score, q))
     q, v, score = q[order], v[order], score[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)
-    return query_ids[q][rank < k], ids[v][rank < k], score[rank < k].astype(np.int64)
+    return q[rank < k], ids[v][rank < k], score[rank < k].astype(np.int64)
 
 
 def top_k(vectors: DataFrame, is_query: F.Column | None = None, k: int = 20) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k best other vectors for every row that fulfils
-    `is_query` (a condition on vec_id), ties to the smaller vec_id."""
-    coded = stored(codes(vectors), "vector-codes")
+    """(query_id, rank, vec_id, score): the k best other vectors for every distinct vector that
+    fulfils `is_query` (a condition on vec_id), ties to the smaller vec_id."""
+    coded = stored(codes(vectors).distinct(), "vector-codes")
     queries = coded.filter(F.lit(True) if is_query is None else is_query)
     n_queries = 1 + queries.count() // BLOCK_QUERIES
     n_vectors = 1 + coded.count() // BLOCK_VECTORS
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    left = queries.select("dims", block(n_queries).alias("query_block"), each(n_vectors).alias("block"), "vec_id", "code")
+    left = queries.select("dims", block(n_queries).alias("query_block"), each(n_vectors).alias("block"), "vec_id", F.xxhash64("code").alias("query_hash"), "code")
     right = coded.select("dims", each(n_queries).alias("query_block"), block(n_vectors).alias("block"), "vec_id", "code")
 
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query_id": [], "query_hash": [], "vec_id": [], "score": []}, dtype="int64")
         matrix = lambda rows: np.frombuffer(b"".join(rows["code"]), np.float64).reshape(len(rows), -1)
         q, v = matrix(asked), matrix(there)
         found = [_search(asked["vec_id"].to_numpy()[i:i + TILE], q[i:i + TILE], there["vec_id"].to_numpy(), v, k) for i in range(0, len(q), TILE)]
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        at = np.concatenate([TILE * i + tile[0] for i, tile in enumerate(found)])
+        return pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[at], "query_hash": asked["query_hash"].to_numpy()[at],
+                             "vec_id": np.concatenate([tile[1] for tile in found]), "score": np.concatenate([tile[2] for tile in found])})
 
     keys = ("dims", "query_block", "block")
-    best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, query_hash long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

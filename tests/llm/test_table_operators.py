@@ -48,6 +48,22 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_repeated_vectors_take_no_places(spark):
+    vectors = np.random.default_rng(3).integers(-64, 65, (60, 8)) / 64
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    # Vector 0 is its own best match in 30 copies, vector 1 is repeated among the answers, and id 2 has two vectors.
+    rows[0] = (0, [4.0] * 8)
+    rows += [rows[0]] * 29 + [rows[1]] * 25 + [(2, [-3.0] * 8)]
+    found = top_k.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3), F.col("vec_id").isin(0, 2))
+    distinct = [(i, np.floor(64 * np.array(v))) for i, v in dict.fromkeys((i, tuple(v)) for i, v in rows)]
+    want = []
+    for i, query in distinct:
+        if i in (0, 2):
+            best = sorted((-int(query @ v), j) for j, v in distinct if j != i)[:20]
+            want += [(i, rank, j, -score) for rank, (score, j) in enumerate(best, 1)]
+    assert len(want) == 60 and sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     story = lambda k: " ".join(f"w{i * k % 97} x{i * k % 89}" for i in range(80))
     rows = [(None, story(2), "a"), (None, story(3), "b"), (1, story(4), "c"), (1, story(4), "c"), (1, story(4), "c"),
