@@ -1,8 +1,9 @@
 """Main text of web pages by nearest-URL page differencing.
 
 Markup is cut into text lines, one per block element. Menus, headers, footers, sidebars,
-forms, adverts, notices, comments and code go by element or by the words of their class, id
-or role. If the page marks its article (`article`, `main`), the lines in it are the text,
+forms, adverts, notices, comments and code go by element or by a class, id or role that names
+nothing else (`sidebar`, not `has-sidebar`). An article within an element so named stays,
+unless another article stands outside such elements. If the page marks its article (`article`, `main`), the lines in it are the text,
 also when other pages repeat them. Otherwise the page is compared with its neighbours in
 the order of host and path: lines are aligned by longest common subsequence, and those it
 shares with a neighbour are the site's template and are deleted.
@@ -37,29 +38,37 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img kbd mar
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 ARTICLE = frozenset(("article", "main"))
 OUTSIDE = frozenset("head nav footer aside form button select dialog menu".split())
-#: Words of a class, id or role that name a part beside the text.
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|
-    cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|toolbar)(?![a-z])""", re.I | re.X)
-
-
-def lines(html: str) -> tuple[list[str], bool]:
-    """The page's text lines and whether they come from a marked article."""
-    found: list[tuple[bool, str]] = []
+#: Elements that hold the text whatever their class, id or role.
+UNLABELLED = ARTICLE | {"html", "body"}
+#: Names of a part beside the text, alone or joined as in cookie-banner.
+NAME = ("(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|menu|modal|nav[a-z]*|"
+        "newsletter|notice|popup|promo[a-z]*|related|share|sidebar|social|sponsor[a-z]*|subscribe|toolbar)")
+NAMES = f"{NAME}(?:[-_]+{NAME})*"
+#: A class, id or role with such a name as a whole token.
+LABEL = re.compile(
+    rf"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?{NAMES}(?:\s[^"]*)?"|'(?:[^']*\s)?{NAMES}(?:\s[^']*)?'|{NAMES}(?=[\s/]|\Z))""", re.I)
+#: Why an element's text is left out: its label, which an article within it overrides, or its kind.
+BY_LABEL, BY_KIND = 1, 2
+
+
+def lines(html: str) -> list[tuple[bool, str]]:
+    """The page's text lines, each with whether a marked article holds it."""
+    found: list[tuple[str, bool, str]] = []
     text: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, within an article, beside the text
+    stack: list[tuple[str, str, bool, int]] = []  # tag, article or main around it, that within a labelled element, left out
     at = 0
 
-    def state() -> tuple[bool, bool]:
-        return stack[-1][1:] if stack else (False, False)
+    def state() -> tuple[str, bool, int]:
+        return stack[-1][1:] if stack else ("", False, 0)
 
     def end_line() -> None:
         line = " ".join(unescape("".join(text)).split())
         if line:
-            found.append((state()[0], line))
+            found.append((*state()[:2], line))
         text.clear()
 
     for tag in MARKUP.finditer(html):
-        if not state()[1]:
+        if not state()[2]:
             text.append(html[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
@@ -76,15 +85,24 @@ def lines(html: str) -> tuple[list[str], bool]:
         elif name not in VOID:
             if name in SELF_ENDING and stack and stack[-1][0] == name:
                 stack.pop()
-            article, beside = state()
-            if name not in INLINE or LABEL.search(tag[4]):
-                beside = beside or name in OUTSIDE or (name == "header" and not article) or bool(LABEL.search(tag[4]))
-                stack.append((name, article or name in ARTICLE, beside))
-    if not state()[1]:
+            article, wrapped, out = state()
+            labelled = name not in UNLABELLED and LABEL.search(tag[4])
+            if name not in INLINE or labelled:
+                if name in OUTSIDE or (name == "header" and not article):
+                    out = BY_KIND
+                elif name in ARTICLE:
+                    article = name if article != "article" else article
+                    wrapped, out = wrapped or out == BY_LABEL, out & BY_KIND
+                elif labelled:
+                    out = out or BY_LABEL
+                stack.append((name, article, wrapped, out))
+    if not state()[2]:
         text.append(html[at:])
     end_line()
-    marked = any(article for article, _ in found)
-    return [line for article, line in found if article or not marked], marked
+    if any(article == "article" and not wrapped for article, wrapped, _ in found):
+        found = [line for line in found if not line[1]]
+    marked = any(article and not wrapped for article, wrapped, _ in found)
+    return [(bool(article), line) for article, _, line in found if article or not marked]
 
 
 def place(url: str | None) -> tuple[str, str]:
@@ -129,7 +147,8 @@ def main_text(pages: DataFrame) -> DataFrame:
                 cut = [lines(html or "") for html in batch.column(2).to_pylist()]
                 host, path = zip(*map(place, batch.column(1).to_pylist()))
                 yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "host": pa.array(host), "path": pa.array(path),
-                                       "line": pa.array([c[0] for c in cut], pa.list_(pa.string())), "marked": pa.array([c[1] for c in cut])})
+                                       "line": pa.array([[line for _, line in c] for c in cut], pa.list_(pa.string())),
+                                       "marked": pa.array([[article for article, _ in c] for c in cut], pa.list_(pa.bool_()))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = now = None
@@ -146,13 +165,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     def text(before: dict | None, page: dict, after: dict | None) -> dict:
         kept = set(range(len(page["line"])))
         for other in (before, after):
-            if other and not page["marked"] and other["host"] == page["host"]:
+            if other and not all(page["marked"]) and other["host"] == page["host"]:
                 kept &= without_shared(page["line"], other["line"])
+        kept |= {i for i, article in enumerate(page["marked"]) if article}
         whole = "\n".join(page["line"][i] for i in sorted(kept))
         return {"page_id": page["page_id"], "url": page["url"], "text": whole, "n_chars": len(whole)}
 
     cut = pages.select(pages["page_id"].cast("long"), "url", "html").mapInArrow(
-        split, "page_id long, url string, host string, path string, line array<string>, marked boolean")
+        split, "page_id long, url string, host string, path string, line array<string>, marked array<boolean>")
     order = ("host", "path", "page_id")
     return cut.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "page_id long, url string, text string, n_chars long")
 
