@@ -3,16 +3,17 @@
 Markup is cut into text lines, one per block element. Menus, headers, footers, sidebars,
 forms, adverts, notices, comments and code go by element or by a class, id or role that names
 nothing else (`sidebar`, not `has-sidebar`). An article within an element so named stays,
-unless another article stands outside such elements. If the page marks its article (`article`, `main`), the lines in it are the text,
-also when other pages repeat them. Otherwise the page is compared with its neighbours in
-the order of host and path: lines are aligned by longest common subsequence, and those it
-shares with a neighbour are the site's template and are deleted.
-
-Pages are sorted by ranges of (host, path), so a large host spreads over many tasks; the
-first and last page of a range have one neighbour. Null html gives an empty text, a null
-url sorts first. Repeated rows get the same text where they mark an article; copies
-without one would delete each other, so equal pages are not compared. Other columns are
-ignored.
+unless another article stands outside such elements.
+
+A page with unmarked lines is compared with its neighbours in the order of host and path: lines are aligned
+by longest common subsequence, and those it shares with a neighbour are the site's template
+and are deleted. If the page marks its article (`article`, `main`), the lines in it are the
+text, also when other pages repeat them.
+
+Pages of a host with equal lines are compared as one, at their smallest path, and get the
+same text. Pages are sorted by ranges of (host, path), so a large host spreads over many
+tasks; the ends of neighbouring ranges are compared afterwards. Null html gives an empty
+text, a null url has an empty host. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from html import unescape
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from effortlens.llm.words import read
+from effortlens.llm.words import read, stored
 
 #: A comment, an element whose content is no markup, or a tag; each may be cut off by the end.
 MARKUP = re.compile(
@@ -137,6 +139,44 @@ def without_shared(own: list[str], other: list[str]) -> set[int]:
     return kept
 
 
+def _shared(own: list[int], *others: list[int] | None) -> list[bool]:
+    """For every line of `own`, whether it is shared with one of the pages `others`."""
+    kept = set(range(len(own))).intersection(*(without_shared(own, other) for other in others if other is not None))
+    return [i not in kept for i in range(len(own))]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare every page of a sorted range with those before and after it."""
+    schema = pa.schema({"host": pa.string(), "path": pa.string(), "page": pa.string(), "shared": pa.list_(pa.bool_()),
+                        "first": pa.bool_(), "last": pa.bool_(), "line": pa.list_(pa.int64())})
+
+    def compared(before: dict | None, page: dict, after: dict | None) -> dict:
+        near = (other["line"] for other in (before, after) if other and other["host"] == page["host"])
+        return page | {"shared": _shared(page["line"], *near), "first": not before, "last": not after,
+                       "line": None if before and after else page["line"]}
+
+    before = now = None
+    for batch in batches:
+        done = []
+        for after in batch.to_pylist():
+            if now:
+                done.append(compared(before, now, after))
+            before, now = now, after
+        yield pa.RecordBatch.from_pylist(done, schema)
+    if now:
+        yield pa.RecordBatch.from_pylist([compared(before, now, None)], schema)
+
+
+def _compare_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add what the ends of ranges share with their neighbours in other ranges."""
+    schema = pa.schema({"host": pa.string(), "page": pa.string(), "shared": pa.list_(pa.bool_())})
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([
+            {"host": end["host"], "page": end["page"],
+             "shared": [a or b for a, b in zip(end["shared"], _shared(end["line"], end["before"], end["after"]))]}
+            for end in batch.to_pylist()], schema)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every page."""
 
@@ -150,34 +190,24 @@ def main_text(pages: DataFrame) -> DataFrame:
                                        "line": pa.array([[line for _, line in c] for c in cut], pa.list_(pa.string())),
                                        "marked": pa.array([[article for article, _ in c] for c in cut], pa.list_(pa.bool_()))})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = now = None
-        for batch in batches:
-            done = []
-            for after in batch.to_pylist():
-                if now:
-                    done.append(text(before, now, after))
-                before, now = now, after
-            yield pa.RecordBatch.from_pylist(done, RESULT)
-        if now:
-            yield pa.RecordBatch.from_pylist([text(before, now, None)], RESULT)
-
-    def text(before: dict | None, page: dict, after: dict | None) -> dict:
-        kept = set(range(len(page["line"])))
-        for other in (before, after):
-            if other and not all(page["marked"]) and other["host"] == page["host"]:
-                kept &= without_shared(page["line"], other["line"])
-        kept |= {i for i, article in enumerate(page["marked"]) if article}
-        whole = "\n".join(page["line"][i] for i in sorted(kept))
-        return {"page_id": page["page_id"], "url": page["url"], "text": whole, "n_chars": len(whole)}
-
+    order = ("host", "path", "page")
+    # Markup is cut once for the comparison and once for the text, which takes less disk than storing the lines.
     cut = pages.select(pages["page_id"].cast("long"), "url", "html").mapInArrow(
-        split, "page_id long, url string, host string, path string, line array<string>, marked array<boolean>")
-    order = ("host", "path", "page_id")
-    return cut.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, "page_id long, url string, text string, n_chars long")
-
-
-RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()})
+        split, "page_id long, url string, host string, path string, line array<string>, marked array<boolean>"
+    ).withColumn("page", F.md5(F.array_join("line", "\n").cast("binary")))
+    different = cut.filter(F.exists("marked", lambda marked: ~marked)).groupBy("host", "page").agg(
+        F.min("path").alias("path"), F.first(F.transform("line", lambda line: F.xxhash64(line))).alias("line"))
+    found = stored(different.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _compare, "host string, path string, page string, shared array<boolean>, first boolean, last boolean, line array<long>"), "page-template")
+    # The ends of a range meet the neighbours in the ranges beside it; there are two to a range.
+    along = Window.partitionBy("host").orderBy("path", "page")
+    ends = found.filter("first or last").select(
+        "host", "page", "shared", "line", F.when(F.col("first"), F.lag("line").over(along)).alias("before"),
+        F.when(F.col("last"), F.lead("line").over(along)).alias("after"))
+    template = found.filter("not (first or last)").select("host", "page", "shared").union(
+        ends.mapInArrow(_compare_ends, "host string, page string, shared array<boolean>"))
+    text = F.array_join(F.filter("line", lambda line, i: F.get("marked", i) | ~F.get("shared", i)), "\n")
+    return cut.join(template, ["host", "page"], "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
