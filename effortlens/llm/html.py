@@ -5,7 +5,7 @@ forms, adverts, notices, comments and code go by element or by a class, id or ro
 nothing else (`sidebar`, not `has-sidebar`). An article within an element so named stays,
 unless another article stands outside such elements.
 
-A page with unmarked lines is compared with its neighbours in the order of host and path: lines are aligned
+Every page is compared with its neighbours in the order of host and path: lines are aligned
 by longest common subsequence, and those it shares with a neighbour are the site's template
 and are deleted. If the page marks its article (`article`, `main`), the lines in it are the
 text, also when other pages repeat them.
@@ -195,7 +195,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     cut = pages.select(pages["page_id"].cast("long"), "url", "html").mapInArrow(
         split, "page_id long, url string, host string, path string, line array<string>, marked array<boolean>"
     ).withColumn("page", F.md5(F.array_join("line", "\n").cast("binary")))
-    different = cut.filter(F.exists("marked", lambda marked: ~marked)).groupBy("host", "page").agg(
+    different = cut.groupBy("host", "page").agg(
         F.min("path").alias("path"), F.first(F.transform("line", lambda line: F.xxhash64(line))).alias("line"))
     found = stored(different.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _compare, "host string, path string, page string, shared array<boolean>, first boolean, last boolean, line array<long>"), "page-template")
@@ -207,7 +207,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     template = found.filter("not (first or last)").select("host", "page", "shared").union(
         ends.mapInArrow(_compare_ends, "host string, page string, shared array<boolean>"))
     text = F.array_join(F.filter("line", lambda line, i: F.get("marked", i) | ~F.get("shared", i)), "\n")
-    return cut.join(template, ["host", "page"], "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.join(template, ["host", "page"]).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def run_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
