@@ -4,6 +4,9 @@ Each document gets length, symbol, stop-word, repetition and line measures, all
 Spark built-ins on its own row, so the job is a scan without a shuffle. A document is
 kept if it passes the two base rules and every line of the threshold table.
 
+Stop words are known for a few languages, so their minimum holds only for documents whose
+`lang` names one of these; prose in other or unnamed languages is judged by the other rules.
+
 Null and empty texts have no words, so they fail the length rule. Repeated rows are
 judged alike, each on its own. Other columns are ignored by `quality_report` and passed
 through by `keep_good`.
@@ -25,6 +28,7 @@ STOP_WORDS = (
     "de la le et les des en un une que est pour dans du qui par sur au "
     "el los las y por con una su para se del al lo como"
 ).split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 class Rule(NamedTuple):
@@ -76,12 +80,12 @@ def _measures(text: Column, word: Column, line: Column) -> Column:
         "n_repeat_words": let(_windows(word), lambda w: let(_repeated_at(w), _covered)),
         "n_lines": F.size(line),
         "n_exclamations": F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
-        "n_stop_words": F.size(F.filter(word, lambda w: w.isin(STOP_WORDS))),
+        "n_stop_words": F.size(F.filter(word, lambda w: F.lower(w).isin(STOP_WORDS))),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _judged(m: Column, rules: tuple[Rule, ...]) -> Column:
+def _judged(m: Column, rules: tuple[Rule, ...], lang: Column) -> Column:
     """The measures `m` with `base_failed` and `kept`."""
     n = F.greatest(m["n_words"], F.lit(1))
     ratio = {
@@ -93,24 +97,29 @@ def _judged(m: Column, rules: tuple[Rule, ...]) -> Column:
     }
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     kept = ~failed
+    listed = F.coalesce(F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(*STOP_WORD_LANGUAGES), F.lit(False))
     for rule in rules:
-        kept = kept & ratio[rule.measure].between(rule.low, rule.high)
+        passed = ratio[rule.measure].between(rule.low, rule.high)
+        if rule.measure == "stop_words":
+            passed = F.when(listed, passed).otherwise(ratio[rule.measure] <= rule.high)
+        kept = kept & passed
     return m.withField("base_failed", failed).withField("kept", kept)
 
 
-def judge(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """A struct with the measures of `text`, `base_failed` and `kept`."""
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> Column:
+    """A struct with the measures of each text in `docs`, `base_failed` and `kept`."""
+    text, lang = docs["text"], docs["lang"] if "lang" in docs.columns else F.lit(None).cast("string")
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return let(
         let(words(text), lambda word: let(lines, lambda line: _measures(whole, word, line))),
-        lambda m: _judged(m, rules),
+        lambda m: _judged(m, rules, lang),
     )
 
 
 def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per document with its measures and whether it is kept."""
-    return docs.select("doc_id", judge(docs["text"], rules).alias("judged")).select(
+    return docs.select("doc_id", judge(docs, rules).alias("judged")).select(
         "doc_id",
         *(f"judged.{name}" for name in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
@@ -120,7 +129,7 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    return docs.filter(judge(docs["text"], rules)["kept"])
+    return docs.filter(judge(docs, rules)["kept"])
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
