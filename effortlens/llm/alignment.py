@@ -41,15 +41,14 @@ RANKS, MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = "▁"
 #: Texts are aligned together up to about so many characters.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 400_000
 
 
 class Vocabularies(NamedTuple):
-    """Two tokenizers and the byte length of every id."""
+    """Two tokenizers, the bytes of the second one's ids, and the length of all ids in bytes."""
 
     first: tiktoken.Encoding
     second: sentencepiece.SentencePieceProcessor
-    first_bytes: list[bytes]
     second_bytes: list[bytes]
     first_length: np.ndarray
     second_length: np.ndarray
@@ -62,8 +61,9 @@ def vocabularies(ranks_file: str, model_file: str) -> Vocabularies:
     first = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     second = sentencepiece.SentencePieceProcessor(model_file=model_file)
     piece = lambda i: bytes([int(second.id_to_piece(i)[3:-1], 16)]) if second.is_byte(i) else second.id_to_piece(i).replace(SPACE, " ").encode()
-    held = sorted(ranks, key=ranks.get), [piece(i) for i in range(second.piece_size())]
-    return Vocabularies(first, second, *held, *(np.array([len(token) for token in tokens]) for tokens in held))
+    second_bytes = [piece(i) for i in range(second.piece_size())]
+    lengths = (np.array([len(token) for token in tokens]) for tokens in (sorted(ranks, key=ranks.get), second_bytes))
+    return Vocabularies(first, second, second_bytes, *lengths)
 
 
 def groups(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,17 +92,13 @@ class Aligned(NamedTuple):
 
 
 def align_texts(texts: list[str | None], known: Vocabularies) -> Aligned:
-    firsts, seconds = [], known.second.encode([text or "" for text in texts], num_threads=1)
-    for i, text in enumerate(texts):
-        ids = known.first.encode_ordinary(" " + text) if text else []
-        if text:
-            whole = (" " + text).encode()
-            if b"".join(map(known.second_bytes.__getitem__, seconds[i])) != whole or b"".join(map(known.first_bytes.__getitem__, ids)) != whole:
-                ids, seconds[i] = [], []
-        else:
-            seconds[i] = []
-        firsts.append(ids)
-    flat = [np.fromiter((i for ids in side for i in ids), np.int64, sum(map(len, side))) for side in (firsts, seconds)]
+    firsts, seconds, none = [], [], np.empty(0, np.int64)
+    for text, ids in zip(texts, known.second.encode([text or "" for text in texts], num_threads=1)):
+        # A byte-level tokenizer keeps all bytes; the other one may have changed some.
+        same = text and b"".join(map(known.second_bytes.__getitem__, ids)) == (" " + text).encode()
+        firsts.append(known.first.encode_to_numpy(" " + text, disallowed_special=()) if same else none)
+        seconds.append(np.array(ids, np.int64) if same else none)
+    flat = [np.concatenate(side).astype(np.int64) for side in (firsts, seconds)]
     cuts = [np.concatenate([[0], np.cumsum([len(ids) for ids in side])]).astype(np.int64) for side in (firsts, seconds)]
     labels = groups(np.cumsum(known.first_length[flat[0]]), np.cumsum(known.second_length[flat[1]])) if len(flat[0]) else (flat[0], flat[1])
     return Aligned(*flat, *labels, *cuts)
@@ -123,25 +119,26 @@ def _ends(group: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(group[1:] != group[:-1], [True] * (len(group) > 0)))
 
 
+def _align(batches: Iterator[pa.RecordBatch], ranks_file: str, model_file: str) -> Iterator[pa.RecordBatch]:
+    known = vocabularies(ranks_file, model_file)
+    for ids, texts in _batches(batches):
+        found = align_texts(texts, known)
+        columns = []
+        for tokens, group, cuts in ((found.first, found.first_group, found.first_cuts), (found.second, found.second_group, found.second_cuts)):
+            ends = _ends(group)
+            bounds = np.searchsorted(ends, cuts)
+            text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            columns += [pa.ListArray.from_arrays(cuts.astype(np.int32), tokens.astype(np.int32)),
+                        pa.ListArray.from_arrays(bounds.astype(np.int32), (ends + 1 - cuts[text]).astype(np.int32))]
+        yield pa.record_batch([ids, columns[0], columns[2], columns[1], columns[3]], names=["doc_id", "first", "second", "first_ends", "second_ends"])
+
+
 def align(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
     """(doc_id, first, second, first_ends, second_ends): the ids of both tokenizers and, for
     every group in order, how many tokens of each end with it or before."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabularies(ranks_file, model_file)
-        for ids, texts in _batches(batches):
-            found = align_texts(texts, known)
-            columns = []
-            for tokens, group, cuts in ((found.first, found.first_group, found.first_cuts), (found.second, found.second_group, found.second_cuts)):
-                ends = _ends(group)
-                bounds = np.searchsorted(ends, cuts)
-                text = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                columns += [pa.ListArray.from_arrays(cuts.astype(np.int32), tokens.astype(np.int32)),
-                            pa.ListArray.from_arrays(bounds.astype(np.int32), (ends + 1 - cuts[text]).astype(np.int32))]
-            yield pa.record_batch([ids, columns[0], columns[2], columns[1], columns[3]], names=["doc_id", "first", "second", "first_ends", "second_ends"])
-
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(
-        run, "doc_id long, first array<int>, second array<int>, first_ends array<int>, second_ends array<int>")
+        lambda batches: _align(batches, ranks_file, model_file),
+        "doc_id long, first array<int>, second array<int>, first_ends array<int>, second_ends array<int>")
 
 
 def _written(first: np.ndarray, second: np.ndarray, first_ends: np.ndarray, second_ends: np.ndarray, names: list[bytes]) -> bytes:
@@ -153,29 +150,29 @@ def _written(first: np.ndarray, second: np.ndarray, first_ends: np.ndarray, seco
     return b"".join(map(names.__getitem__, (np.concatenate([first, second]).astype(np.int64) * 3 + mark)[order].tolist()))[:-1]
 
 
-def with_links(aligned: DataFrame) -> DataFrame:
-    """(doc_id, n_a, n_b, n_groups, groups_sha256, links): links as packed pairs of ids."""
+_LINKS = pa.schema({"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(), "links": pa.binary()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[bytes] = []
-        for batch in batches:
-            columns = [(column.offsets.to_numpy(), column.values.to_numpy()) for column in batch.columns[1:]]
-            rows = []
-            for i, doc_id in enumerate(batch.column(0).to_pylist()):
-                first, second, first_ends, second_ends = (values[at[i]:at[i + 1]] for at, values in columns)
-                top = max(first.max(initial=-1), second.max(initial=-1))
-                names += [b"%d%c" % (k, mark) for k in range(len(names) // 3, top + 1) for mark in b",|;"]
-                links = first[first_ends - 1].astype(np.int64) << 32 | second[second_ends - 1]
-                digest = hashlib.sha256(_written(first, second, first_ends, second_ends, names)).hexdigest() if len(first) else ""
-                rows.append((doc_id, len(first), len(second), len(first_ends), digest, links.tobytes()))
-            ids, *rest = zip(*rows) if rows else [()] * 6
-            yield pa.record_batch(dict(zip(_LINKS.names, (pa.array(ids, pa.int64()), *(pa.array(x, t) for x, t in zip(rest, _LINKS.types[1:]))))), _LINKS)
-
-    return aligned.select("doc_id", "first", "second", "first_ends", "second_ends").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
 
+def _link(aligned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names: list[bytes] = []
+    for batch in aligned:
+        columns = [(column.offsets.to_numpy(), column.values.to_numpy()) for column in batch.columns[1:]]
+        rows = []
+        for i, doc_id in enumerate(batch.column(0).to_pylist()):
+            first, second, first_ends, second_ends = (values[at[i]:at[i + 1]] for at, values in columns)
+            top = max(first.max(initial=-1), second.max(initial=-1))
+            names += [b"%d%c" % (k, mark) for k in range(len(names) // 3, top + 1) for mark in b",|;"]
+            links = first[first_ends - 1].astype(np.int64) << 32 | second[second_ends - 1]
+            digest = hashlib.sha256(_written(first, second, first_ends, second_ends, names)).hexdigest() if len(first) else ""
+            rows.append(dict(zip(_LINKS.names, (doc_id, len(first), len(second), len(first_ends), digest, links.tobytes()))))
+        yield pa.RecordBatch.from_pylist(rows, _LINKS)
 
-_LINKS = pa.schema({"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(), "links": pa.binary()})
+
+def with_links(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, groups_sha256, links): links as packed pairs of ids."""
+    return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(
+        lambda batches: _link(_align(batches, ranks_file, model_file)),
+        "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary")
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -193,7 +190,7 @@ def link_counts(linked: DataFrame) -> DataFrame:
 def alignment_report(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
     """Per document: numbers of tokens, groups and links, how many links are the commonest of
     their second id, the sum of the links' counts, and a digest of the groups."""
-    linked = stored(with_links(align(docs, ranks_file, model_file)), "links")
+    linked = stored(with_links(docs, ranks_file, model_file), "links")
     counts = link_counts(linked).toPandas()  # bounded by the vocabularies, see above
     counts["best"] = counts["n"] == counts.groupby("second")["n"].transform("max")
     counts["pair"] = counts["first"].astype("int64") * 2**32 + counts["second"]

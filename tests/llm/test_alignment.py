@@ -21,12 +21,13 @@ def brute(texts, folder):
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, alignment.MODEL))
     known = alignment.vocabularies(os.path.join(folder, alignment.RANKS), os.path.join(folder, alignment.MODEL))
+    tokens = [known.first.decode_single_token_bytes(i) for i in range(known.first.n_vocab)]
     aligned = []
     for text in texts:
         a = first.encode(" " + text, add_special_tokens=False).ids if text else []
         b = second.encode(text) if text else []
-        ends = [np.cumsum([len(names[i]) for i in ids]).tolist() for ids, names in ((a, known.first_bytes), (b, known.second_bytes))]
-        if text and any(b"".join(names[i] for i in ids) != (" " + text).encode() for ids, names in ((a, known.first_bytes), (b, known.second_bytes))):
+        ends = [np.cumsum([len(names[i]) for i in ids]).tolist() for ids, names in ((a, tokens), (b, known.second_bytes))]
+        if text and any(b"".join(names[i] for i in ids) != (" " + text).encode() for ids, names in ((a, tokens), (b, known.second_bytes))):
             a, b, ends = [], [], [[], []]
         cuts = sorted(set(ends[0]) & set(ends[1]))
         groups = [tuple([i for i, end in zip(ids, e) if low < end <= high] for ids, e in ((a, ends[0]), (b, ends[1]))) for low, high in zip([0, *cuts], cuts)]
