@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from effortlens.config import UNIT_SECONDS
+from effortlens.functions.text import let
 
 TOKEN = r"([0-9.-]+ *[a-zA-Z]{1,2})"
 # The same tokens with the number and the letters as separate groups.
@@ -63,16 +64,19 @@ def parse_duration(text: Column, direction: Column | None = None, ignore_case: b
 
     start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("string").alias("error"),
                      F.lit(0).alias("n"))
-    folded = F.aggregate(F.arrays_zip(numbers.alias("n"), letters.alias("l")), start, step)
-    error = (F.when(text.isNull(), F.lit(None).cast("string"))
-             .when(folded["n"] == 0, F.lit(ERROR_NO_TOKEN))
-             .otherwise(folded["error"]))
-    total = folded["total"]
-    if direction is not None:
-        total = F.when(direction == "subtracted", -total).otherwise(total)
-    seconds = F.when(error.isNull() & text.isNotNull(), total.try_cast("bigint"))
-    too_large = F.when(text.isNotNull() & total.try_cast("bigint").isNull(), F.lit(ERROR_BAD_NUMBER))
-    return F.struct(seconds.alias("seconds"), F.coalesce(error, too_large).alias("error"))
+
+    def result(folded):
+        total = folded["total"] if direction is None else \
+            F.when(direction == "subtracted", -folded["total"]).otherwise(folded["total"])
+        seconds = total.try_cast("bigint")
+        error = F.when(folded["n"] == 0, F.lit(ERROR_NO_TOKEN)).otherwise(folded["error"])
+        return F.struct(
+            F.when(error.isNull(), seconds).alias("seconds"),
+            F.coalesce(error, F.when(seconds.isNull(), F.lit(ERROR_BAD_NUMBER))).alias("error"))
+
+    tokens = F.aggregate(F.arrays_zip(numbers.alias("n"), letters.alias("l")), start, step)
+    nothing = F.struct(F.lit(None).cast("bigint").alias("seconds"), F.lit(None).cast("string").alias("error"))
+    return F.when(text.isNull(), nothing).otherwise(let(tokens, result))
 
 
 def duration_label(seconds: Column, rounding: int | None = None) -> Column:

@@ -22,44 +22,52 @@ TIME_ENTRY = (r"(?d)^(added|subtracted) (\d++[a-z]{1,2}+(?: ?\d++[a-z]{1,2}+)*+
               r" of time spent(?: at (\d{4}-\d{2}-\d{2}))?$")
 
 
-def annotate_entries(notes: DataFrame) -> DataFrame:
-    """Add what the jobs read from note bodies; notes that have it already stay as they are.
+def with_entry_texts(notes: DataFrame) -> DataFrame:
+    """Add the short texts that time entries consist of, and what other bodies are.
 
-    Time entries: is_entry, direction, duration, date_text, spent_date, seconds, error and
-    valid (no duration error and no bad date), null where the body is no time entry.
-    Others: is_reset, is_closed, first_word, and estimate_s for a newly set time estimate.
+    Time entries: is_entry, direction, duration and date_text, null where the body is no time
+    entry. Others: is_reset, is_closed, first_word, and estimate_text of a newly set estimate.
     Row-local, and columns nobody asks for cost nothing. Applied before the latest version
     of a note is chosen, it keeps whole bodies out of the shuffle.
     """
-    if "is_entry" in notes.columns:
-        return notes
     body = F.col("body")
     cheap = body.startswith("added ") | body.startswith("subtracted ")
     is_entry = F.coalesce(cheap & body.rlike(TIME_ENTRY), F.lit(False))
-    direction = F.when(is_entry, F.regexp_extract(body, TIME_ENTRY, 1))
-    duration = F.when(is_entry, F.regexp_extract(body, TIME_ENTRY, 2))
-    date_text = F.when(is_entry, F.nullif(F.regexp_extract(body, TIME_ENTRY, 3), F.lit("")))
-    out = notes.withColumn("is_entry", is_entry) \
-        .withColumn("direction", direction) \
-        .withColumn("duration", duration) \
-        .withColumn("date_text", date_text) \
-        .withColumn("spent_date", iso_date(F.col("date_text")))
+    part = lambda group: F.when(is_entry, F.regexp_extract(body, TIME_ENTRY, group))
+    estimate = F.substring(body, len(ESTIMATE_PREFIX) + 1, 1 << 30)
+    return notes.withColumns({
+        "is_entry": is_entry,
+        "direction": part(1),
+        "duration": part(2),
+        "date_text": F.nullif(part(3), F.lit("")),
+        "is_reset": F.coalesce(body == RESET_BODY, F.lit(False)),
+        "is_closed": F.coalesce(body == CLOSED_BODY, F.lit(False)),
+        "first_word": first_word(body),
+        "estimate_text": F.when(F.col("system") & body.startswith(ESTIMATE_PREFIX), estimate),
+    })
+
+
+def annotate_entries(notes: DataFrame) -> DataFrame:
+    """Add what the jobs read from note bodies; notes that have it already stay as they are.
+
+    On top of `with_entry_texts`: spent_date, seconds, error, valid (no duration error and no
+    bad date) and estimate_s. Durations are read here, from the current notes that are left.
+    """
+    if "valid" in notes.columns:
+        return notes
+    texts = notes if "is_entry" in notes.columns else with_entry_texts(notes)
+    # Checked with one regex, so that filters on `valid` need no sum; only a text of more
+    # than 15 characters can exceed the range of seconds.
     parsed = parse_duration(F.col("duration"), F.col("direction"))
-    out = out.withColumn("_d", F.when(F.col("is_entry"), parsed)) \
-        .withColumn("seconds", F.col("_d.seconds")) \
-        .withColumn("error", F.col("_d.error")).drop("_d")
-    # Checked with one regex rather than the token parse, so filters on `valid`
-    # pushed below this projection stay cheap.
-    # Up to 15 characters can't exceed the range of seconds.
-    valid = F.col("is_entry") & F.coalesce(F.col("duration").rlike(KNOWN_UNITS), F.lit(False)) & \
-        ((F.length("duration") <= 15) | F.col("error").isNull()) & \
-        (F.col("date_text").isNull() | F.col("spent_date").isNotNull())
-    estimate = parse_duration(F.substring(body, len(ESTIMATE_PREFIX) + 1, 1 << 30))["seconds"]
-    return out.withColumn("valid", valid) \
-        .withColumn("is_reset", F.coalesce(body == RESET_BODY, F.lit(False))) \
-        .withColumn("is_closed", F.coalesce(body == CLOSED_BODY, F.lit(False))) \
-        .withColumn("first_word", first_word(body)) \
-        .withColumn("estimate_s", F.when(F.col("system") & body.startswith(ESTIMATE_PREFIX), estimate))
+    readable = F.col("duration").rlike(KNOWN_UNITS) & ((F.length("duration") <= 15) | parsed["error"].isNull())
+    spent_date = iso_date(F.col("date_text"))
+    return texts.withColumn("_d", parsed).withColumns({
+        "spent_date": spent_date,
+        "seconds": F.col("_d.seconds"),
+        "error": F.col("_d.error"),
+        "valid": F.col("is_entry") & F.coalesce(readable, F.lit(False)) & (F.col("date_text").isNull() | spent_date.isNotNull()),
+        "estimate_s": parse_duration(F.col("estimate_text"))["seconds"],
+    }).drop("_d")
 
 
 ENTRY_COLUMNS = ["note_id", "iid", "author", "created_at", "direction", "duration",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from effortlens.functions.timestamps import local_midnight_utc
 from effortlens.operators.busy import count_before, with_issue
 from effortlens.operators.labels import label_kind
 
@@ -52,3 +53,42 @@ def status_stays(history: DataFrame) -> DataFrame:
     return added.join(following, ["iid", "epoch"], "left").join(removed, ["iid", "epoch", "status"], "left").select(
         "note_id", "pos", "iid", "status", F.col("changed_at").alias("started_at"), ended.alias("ended_at"),
         (F.timestamp_diff("MICROSECOND", F.col("changed_at"), ended) / 86400e6).alias("days"))
+
+
+def label_versions(issues: DataFrame, history: DataFrame) -> DataFrame:
+    """The times each project had a label, worked back from today's labels: iid, label_name,
+    valid_from (null: from the start) and valid_to (null: still there).
+
+    A removal tells that the label was there since the change before it, and a label of today
+    has been there since its last change.
+    """
+    changed = history.filter("label_name is not null and changed_at is not null").select(
+        "iid", "label_name", "changed_at", "note_id", "pos", (F.col("action") == "removed").alias("_on"))
+    today = issues.select("iid", F.explode(F.array_distinct("labels")).alias("label_name")).filter("label_name is not null").withColumn("_on", F.lit(True))
+    label = Window.partitionBy("iid", "label_name")
+    order = [F.col("changed_at").asc_nulls_last(), "note_id", "pos"]
+    spans = changed.unionByName(today, allowMissingColumns=True).withColumn("_from", F.lag("changed_at").over(label.orderBy(*order))) \
+        .withColumnRenamed("changed_at", "_to").filter("_on and (_from is null or _to is null or _from < _to)")
+    by_time = label.orderBy(F.col("_from").asc_nulls_first())
+    first = F.coalesce(F.lag("_to").over(by_time) != F.col("_from"), F.lit(True))
+    numbered = spans.withColumn("_first", first.cast("int")).withColumn("_span", F.sum("_first").over(by_time))
+    bound = lambda pick, name: F.when(F.count(name) == F.count("*"), pick(name))
+    return numbered.groupBy("iid", "label_name", "_span").agg(
+        bound(F.min, "_from").alias("valid_from"), bound(F.max, "_to").alias("valid_to")).drop("_span")
+
+
+def hours_by_status(ledger: DataFrame, versions: DataFrame) -> DataFrame:
+    """Ledger hours per project and the status it had when the time was worked.
+
+    `ledger` is the detailed ledger with spent_date and created_at. An issue's status labels,
+    a few times each, travel with its entries, so a busy issue's entries stay spread.
+    """
+    kind = label_kind(F.col("label_name"))
+    held = versions.withColumn("_k", kind).filter("_k.kind = 'status'").groupBy("iid").agg(
+        F.collect_list(F.struct("valid_from", "valid_to", F.col("_k.value").alias("value"))).alias("_held"))
+    at = F.coalesce(local_midnight_utc(F.col("spent_date")), F.col("created_at"))
+    then = F.filter("_held", lambda s: (s["valid_from"].isNull() | (s["valid_from"] <= F.col("_at"))) & (s["valid_to"].isNull() | (s["valid_to"] > F.col("_at"))))
+    values = F.array_sort(F.array_distinct(F.transform(then, lambda s: s["value"])))
+    entries = with_issue(ledger.select("iid", "timespent_s", at.alias("_at")), held, "left")
+    return entries.select("iid", "timespent_s", F.when(F.size(values) > 0, F.array_join(values, "+")).alias("status")) \
+        .groupBy("iid", "status").agg(F.count("*").alias("n_entries"), (F.sum("timespent_s") / 3600).alias("hours"))

@@ -53,7 +53,7 @@ def rejected_records(issues: DataFrame, notes: DataFrame, defs: DataFrame) -> Da
 
 def orphan_notes(notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
     """Current notes whose iid is on no issue row of any version."""
-    return notes.join(raw_issues.select("iid").distinct(), "iid", "left_anti") \
+    return with_issue(notes, raw_issues.select("iid").distinct(), "left_anti") \
         .select("note_id", "iid", "created_at", "author", "body")
 
 
@@ -93,7 +93,7 @@ def quarantine_issues(raw_issues: DataFrame) -> DataFrame:
 
 def quarantine_notes(raw_notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
     rowwise = raw_notes.select("iid", "note_id", "updated_at", F.explode(_row_faults(due_date=False)).alias("reason"))
-    orphan = raw_notes.join(raw_issues.select("iid").distinct(), "iid", "left_anti") \
+    orphan = with_issue(raw_notes, raw_issues.select("iid").distinct(), "left_anti") \
         .select("iid", "note_id", "updated_at", F.lit("orphan_note").alias("reason"))
     dup = _copies(raw_notes).select("iid", "note_id", "updated_at", F.lit("duplicate_row").alias("reason"))
     sup = _superseded(raw_notes, "note_id").select("iid", "note_id", "updated_at", F.lit("superseded").alias("reason"))

@@ -7,6 +7,7 @@ import secrets
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from effortlens.operators.busy import with_issue
 from effortlens.operators.labels import add_project_dimensions, project_tasks
 from effortlens.operators.wide import task_lists
 
@@ -29,7 +30,7 @@ def shareable_ledger(ledger: DataFrame, issues: DataFrame, key: str | None = Non
     key = key or secrets.token_hex(32)
     dims = add_project_dimensions(issues.select("iid", "labels")).select("iid", "unit", "funding")
     person = F.sha2(F.concat(F.lit(key), F.col("spender")), 256)
-    return ledger.join(dims, "iid").select("note_id", "iid", person.alias("person"), "unit", "funding", "yearmonth", "timespent_s")
+    return with_issue(ledger, dims).select("note_id", "iid", person.alias("person"), "unit", "funding", "yearmonth", "timespent_s")
 
 
 def shareable_projects(issues: DataFrame, years: DataFrame, kpi_sums: DataFrame) -> DataFrame:

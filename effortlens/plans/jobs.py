@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from effortlens.config import KPI_NAMES, LOCAL_TZ
 from effortlens.functions.timestamps import to_local
-from effortlens.operators import (activity, commands, entries, history, insights, labels, ledger, model,
-                                  planning, projects, quality, reports, sharing, timesheet, wide)
+from effortlens.operators import (activity, commands, entries, forecast, history, insights, labels, ledger, model,
+                                  people, planning, projects, quality, related, reports, sharing, timesheet, wide)
+from effortlens.operators.busy import with_issue
 from effortlens.sources import activity_csv, snapshot
 from effortlens.sources.exports import (RAW_ISSUES, RAW_NOTES, Exports, current_notes, scan,
                                         table_path)
@@ -169,14 +170,14 @@ def run_activity_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the activity log as CSV and return it as read back."""
     out = run_dir(spark, "activity_log")
     activity_csv.write_activity_csv(activity_rows(Exports(spark, data_dir)), f"{out}/activity.csv")
-    return activity_csv.read_activity_csv(spark, f"{out}/activity.csv")
+    return activity_csv.read_activity_csv(spark, f"{out}/activity.csv", one_layout=True)
 
 
 def run_activity_report(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Write the activity log, read it back and write every report over it, or over one year."""
     out = run_dir(spark, "activity_report")
     activity_csv.write_activity_csv(activity_rows(Exports(spark, data_dir)), f"{out}/activity.csv")
-    log = activity_csv.read_activity_csv(spark, f"{out}/activity.csv")
+    log = activity_csv.read_activity_csv(spark, f"{out}/activity.csv", one_layout=True)
     if year is not None:
         log = reports.filter_year(log, year)
     _write_reports(log, out)
@@ -387,7 +388,7 @@ def run_contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_project_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Exports(spark, data_dir)
-    notes_on_issue = x.notes.join(x.issues.select("iid"), "iid", "left_semi")
+    notes_on_issue = with_issue(x.notes, x.issues.select("iid"), "left_semi")
     return insights.project_activity_span(x.issues, notes_on_issue, _ledger(x))
 
 
@@ -494,6 +495,46 @@ def run_status_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_stays(run_label_history(spark, data_dir))
 
 
+def _label_versions(x: Exports) -> DataFrame:
+    changes = history.label_history(x.issues, current_notes(history.with_label_changes(x.raw_notes)), x.label_ids)
+    return history.label_versions(x.issues, changes)
+
+
+def run_label_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _label_versions(Exports(spark, data_dir))
+
+
+def run_hours_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return history.hours_by_status(ledger.ledger_detail(x.notes, x.issues), _label_versions(x))
+
+
+def run_linked_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return related.linked_projects(x.issues, current_notes(related.with_related(x.raw_notes)), _ledger(x))
+
+
+def run_closing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.closing_forecast(Exports(spark, data_dir).issues)
+
+
+def run_people_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a summary of people per unit and day, and answer all periods from it."""
+    x, out = Exports(spark, data_dir), run_dir(spark, "daily_people")
+    people.daily_people(x.issues, x.notes).write.parquet(out)
+    return people.people_by_period(spark.read.parquet(out))
+
+
+def run_work_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return people.work_sessions(x.notes, ledger.ledger_detail(x.notes, x.issues))
+
+
+def run_unusual_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return people.unusual_effort(_ledger(x), x.issues)
+
+
 def run_shareable_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pseudonymous ledger and the project table of reportable projects."""
     x, out = Exports(spark, data_dir), run_dir(spark, "shareable")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from effortlens.functions.timestamps import iso_date, utc_instant
-from effortlens.operators.entries import annotate_entries
+from effortlens.operators.entries import annotate_entries, with_entry_texts
 
 PERSON = T.StructType([
     T.StructField("username", T.StringType()),
@@ -206,7 +206,7 @@ class Exports:
         self.raw_issues = read_issues(spark, table_path(data_dir, "issues"))
         self.raw_notes = read_notes(spark, table_path(data_dir, "notes"))
         self.issues = current_issues(self.raw_issues)
-        self.notes = current_notes(annotate_entries(self.raw_notes))
+        self.notes = annotate_entries(current_notes(with_entry_texts(self.raw_notes)))
 
     def materialize(self, folder: str) -> "Exports":
         """Write the current issues and notes under `folder` and read them back.

@@ -32,3 +32,15 @@ def test_no_unpartitioned_window_over_notes(spark, small_dir):
     for name in ["time_ledger", "reset_impact", "representative_year", "time_per_unit"]:
         plan = _plan(getattr(jobs, f"run_{name}")(spark, small_dir))
         assert "SinglePartition" not in plan, name
+
+
+@pytest.mark.parametrize("name", ["daily_funding_hours", "time_ledger", "reset_impact"])
+def test_durations_are_summed_once_and_late(spark, small_dir, name):
+    """Each projection has one sum over a duration's tokens, and none comes before the
+    latest version of a note is chosen."""
+    plan = _plan(getattr(jobs, f"run_{name}")(spark, small_dir)).split("\n")
+    assert max(line.count("aggregate(") for line in plan) == 1
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and "notes.parquet" in line]
+    for i in scans:
+        latest = max(j for j in range(i) if "WindowGroupLimit" in plan[j])
+        assert not any("aggregate(" in line for line in plan[latest:i])
