@@ -11,6 +11,7 @@ are ignored.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from effortlens.llm.wavelet import Wavelet
 from effortlens.llm.words import read
@@ -29,29 +30,63 @@ VOCABULARY = "word_bpe_49k.json"
 END = 2
 #: A shard closes after the document that takes it past this many tokens.
 SHARD_TOKENS = 4_000_000
-REMEMBERED = 700_000
+#: Words and stems of words that a worker keeps.
+REMEMBERED, STEMS = 500_000, 1_200_000
 
 SCHEMA = """first_doc long, n_tokens long, doc_ids array<long>, lengths array<long>, alphabet binary,
     planes array<binary>, counts array<binary>, zeros array<long>"""
 
 
+#: Words one to a line: the letters of a Latin word in lower case and the punctuation after it,
+#: where the vocabulary splits it. Other words have neither.
+PLAIN = re.compile("^(?:([a-zß-öø-ɏ]+)([.,;:!?]*)|.*)$", re.M)
+
+
 class Words(dict):
     """Packed ids of words. The vocabulary drops white space, so words encode alone."""
 
     def __init__(self, file: str) -> None:
-        self.encoder = Tokenizer.from_file(file)
+        self.encoder, self.plain = Tokenizer.from_file(file), Tokenizer.from_file(file)
+        # Plain words need neither normalising nor splitting.
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         special = {i: t.content for i, t in self.encoder.get_added_tokens_decoder().items() if t.special}
         self.mark, self.between = next(iter(special.items()), (-1, ""))
+        self.parts: dict[str, bytes] = {"": b""}
+        self.closing = np.zeros(self.encoder.get_vocab_size(), bool)
+        self.closing[[i for token, i in self.encoder.get_vocab().items() if token.endswith("</w>")]] = True
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(words)
+        if len(self.parts) > STEMS:
+            self.parts = {"": b""}
+        stems, marks = zip(*PLAIN.findall(b"\n".join(new).decode().lower())) if new else ((), ())
+        self._learn_plain({part for side in (set(stems), set(marks)) for part in side if part not in self.parts})
+        parts = self.parts.__getitem__
+        self.update(zip(new, map(bytes.__add__, map(parts, stems), map(parts, marks))))
+        others = [w for w, stem in zip(new, stems) if not stem]
         # A special token between words costs less than a call for each word.
-        joint = [w for w in new if self.between and self.between.encode() not in w]
-        alone = [w for w in new if not self.between or self.between.encode() in w]
-        parts = [joint[i:i + 200] for i in range(0, len(joint), 200)] + [[w] for w in alone]
+        joint = [w for w in others if self.between and self.between.encode() not in w]
+        alone = [w for w in others if not self.between or self.between.encode() in w]
+        self._learn(joint, 200)
+        self._learn(alone, 1)
+
+    def _learn_plain(self, parts: set[str]) -> None:
+        """Every part ends with the one token that closes a word."""
+        new = list(parts)
+        texts = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
+        for i in range(0, len(texts), 100):
+            ids = np.array([x for found in self.plain.encode_batch_fast(texts[i:i + 100], add_special_tokens=False) for x in found.ids], np.uint32)
+            packed, at = ids.tobytes(), 0
+            for part, end in zip(new[200 * i:], (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()):
+                self.parts[part] = packed[at:end]
+                at = end
+
+    def _learn(self, words: list[bytes], together: int) -> None:
+        parts = [words[i:i + together] for i in range(0, len(words), together)]
         for i in range(0, len(parts), 100):
             texts = [self.between.join([w.decode() for w in part]) for part in parts[i:i + 100]]
             for part, found in zip(parts[i:i + 100], self.encoder.encode_batch_fast(texts, add_special_tokens=False)):
@@ -114,13 +149,8 @@ def wavelet(row: dict) -> Wavelet:
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The shards with `base`, the number of tokens in all shards before."""
-    shards = spark.read.schema(SCHEMA).parquet(path)
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    # One small row per shard; shards don't share a first document unless it repeats.
-    base = shards.select("first_doc", "n_tokens", F.col("_metadata.file_path").alias("file")).withColumn(
-        "base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).select("file", "base")
-    return shards.select("*", F.col("_metadata.file_path").alias("file")).join(base, "file")
+    """The shards, each with its `file`."""
+    return spark.read.schema(SCHEMA).parquet(path).select("*", F.col("_metadata.file_path").alias("file"))
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -133,11 +163,17 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 tokens, lengths = wavelet(row).tokens().astype("<u4"), np.array(row["lengths"], np.int64)
                 ends = np.cumsum(lengths)
                 yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": row["base"] + ends - lengths, "n_tokens": lengths,
+                    "file": pa.array([row["file"]] * len(lengths), pa.string()),
+                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": ends - lengths, "n_tokens": lengths,
                     "ids_crc32": pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(ends - lengths, ends)], pa.int64()),
                 })
 
-    return read_tokens(spark, path).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    shards = read_tokens(spark, path)
+    # One small row per shard; shards don't share a first document unless it repeats.
+    before = Window.orderBy("first_doc", "file").rowsBetween(Window.unboundedPreceding, -1)
+    base = shards.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
+    documents = shards.mapInArrow(run, "file string, doc_id long, start long, n_tokens long, ids_crc32 long")
+    return documents.join(base, "file").select("doc_id", (F.col("start") + F.col("base")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
