@@ -6,8 +6,8 @@ distinct fingerprint emits all its variants within r bits and fingerprints meet
 variants. All fingerprints at one variant lie within 2r bits of each other, so linking each
 to the smallest one loses no connection and a large group yields no pairs of pairs.
 
-The variants are not written out one by one. They are dealt by a few parity bits, and a
-fingerprint is sent once to each parity class that holds variants of it; the receiving task
+The variants are not written out one by one. They are dealt by a few of their bits, and a
+fingerprint is sent once to each class that holds variants of it; the receiving task
 lists those variants. The number of classes follows the number of fingerprints.
 
 Null and empty texts have fingerprint zero, which links like any other. Texts shorter than
@@ -73,12 +73,14 @@ def _patterns(radius: int) -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for r in range(radius + 1) for bits in combinations(range(64), r)], np.uint64)
 
 
-def _parities(values: np.ndarray, bits: int) -> np.ndarray:
-    """A class of `bits` parity bits; the class of a ^ b is the XOR of theirs."""
-    masks = np.random.default_rng(64).integers(0, 2**64, bits, np.uint64)
+def _classes(values: np.ndarray, bits: int) -> np.ndarray:
+    """A class made of `bits` of each value's own bits; the class of a ^ b is the XOR of theirs.
+
+    Few flips change any of these bits, so a fingerprint has variants in few classes: in the
+    order of bits ** radius of them, not in 2 ** bits."""
     found = np.zeros(len(values), np.int64)
-    for bit, mask in enumerate(masks):
-        found |= (np.bitwise_count(values & mask) & 1).astype(np.int64) << bit
+    for bit, place in enumerate(np.random.default_rng(64).permutation(64)[:bits].astype(np.uint64)):
+        found |= (values >> place & np.uint64(1)).astype(np.int64) << bit
     return found
 
 
@@ -92,13 +94,13 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     flips = _patterns(radius)
     n = prints.count()
     class_bits = max(5, int(np.ceil(np.log2(max(1, n * len(flips) / GROUP_VARIANTS)))))
-    flip_class = _parities(flips, class_bits + PART_BITS)
+    flip_class = _classes(flips, class_bits + PART_BITS)
     reached = np.unique(flip_class & ((1 << class_bits) - 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(0).to_numpy()
-            own = _parities(values.view(np.uint64), class_bits)
+            own = _classes(values.view(np.uint64), class_bits)
             for part in np.array_split(np.arange(len(values)), 1 + len(values) * len(reached) // 1_000_000):
                 yield pa.record_batch({
                     "class": np.bitwise_xor.outer(own[part], reached).ravel(),
@@ -107,7 +109,7 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         value = np.sort(group["print"].to_numpy().view(np.uint64))
-        target = _parities(value, class_bits + PART_BITS) ^ int(group["class"].iloc[0])
+        target = _classes(value, class_bits + PART_BITS) ^ int(group["class"].iloc[0])
         found = [_meet(value, target ^ (part << class_bits)) for part in range(1 << PART_BITS)]
         pair = np.unique(np.concatenate(found, axis=1), axis=1)
         return pd.DataFrame({"a": pair[0].view(np.int64), "b": pair[1].view(np.int64)})
