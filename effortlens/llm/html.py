@@ -19,11 +19,12 @@ text, a null url has an empty host. Other columns are ignored.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from urllib.parse import urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ def lines(html: str) -> list[tuple[bool, str]]:
     found: list[tuple[str, bool, str]] = []
     text: list[str] = []
     stack: list[tuple[str, str, bool, int]] = []  # tag, article or main around it, that within a labelled element, left out
+    open_: Counter[str] = Counter()  # how many elements of each name the stack holds
     at = 0
 
     def state() -> tuple[str, bool, int]:
@@ -81,12 +83,14 @@ def lines(html: str) -> list[tuple[bool, str]]:
         elif name == "br":
             text.append(" ")
         if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if depth is not None:
-                del stack[depth:]
+            while open_[name]:
+                closed = stack.pop()[0]
+                open_[closed] -= 1
+                if closed == name:
+                    break
         elif name not in VOID:
             if name in SELF_ENDING and stack and stack[-1][0] == name:
-                stack.pop()
+                open_[stack.pop()[0]] -= 1
             article, wrapped, out = state()
             labelled = name not in UNLABELLED and LABEL.search(tag[4])
             if name not in INLINE or labelled:
@@ -98,6 +102,7 @@ def lines(html: str) -> list[tuple[bool, str]]:
                 elif labelled:
                     out = out or BY_LABEL
                 stack.append((name, article, wrapped, out))
+                open_[name] += 1
     if not state()[2]:
         text.append(html[at:])
     end_line()
@@ -116,27 +121,56 @@ def place(url: str | None) -> tuple[str, str]:
         return "", url or ""
 
 
-def without_shared(own: list[str], other: list[str]) -> set[int]:
+def _lengths(own: list, other: list) -> np.ndarray:
+    """The length of the longest common subsequence of `own` and each start of `other`.
+
+    One bit stands for each line of `other`, so a line of `own` is compared with all at once.
+    """
+    places: dict = {}
+    for j, line in enumerate(other):
+        places.setdefault(line, []).append(j)
+    where = {}
+    for line, at in places.items():
+        bits = np.zeros(len(other), np.uint8)
+        bits[at] = 1
+        where[line] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    every = (1 << len(other)) - 1
+    flat = every
+    for line in own:
+        hit = flat & where.get(line, 0)
+        flat = (flat + hit | flat - hit) & every
+    bits = np.frombuffer(flat.to_bytes(-(-len(other) // 8), "little"), np.uint8)
+    return np.concatenate([[0], np.cumsum(1 - np.unpackbits(bits, count=len(other), bitorder="little").astype(np.int64))])
+
+
+def _common(own: list, other: list) -> list[int]:
+    """Positions of `own` in a longest common subsequence, found half by half."""
+    start, end = 0, 0
+    while start < min(len(own), len(other)) and own[start] == other[start]:
+        start += 1
+    while end < min(len(own), len(other)) - start and own[-1 - end] == other[-1 - end]:
+        end += 1
+    found = [*range(start), *range(len(own) - end, len(own))]
+    own, other = own[start:len(own) - end], other[start:len(other) - end]
+    if own and other:
+        half = len(own) // 2
+        if half:
+            cut = int(np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1]))
+            found += [start + i for i in _common(own[:half], other[:cut])] + [start + half + i for i in _common(own[half:], other[cut:])]
+        elif own[0] in other:
+            found.append(start)
+    return found
+
+
+def without_shared(own: list, other: list) -> set[int]:
     """Positions of the lines of `own` that its longest common subsequence with `other`
-    leaves out."""
+    leaves out; all of them if the pages are equal."""
     if own == other:
         return set(range(len(own)))
-    places: dict[str, list[int]] = {}
-    for j in reversed(range(len(other))):
-        places.setdefault(other[j], []).append(j)
-    # ends[k] is the earliest end in `other` of a common subsequence of k + 1 lines.
-    ends: list[int] = []
-    chains: list[tuple] = []
-    for i, line in enumerate(own):
-        for j in places.get(line, ()):
-            k = bisect_left(ends, j)
-            chain = (i, chains[k - 1] if k else None)
-            ends[k:k + 1], chains[k:k + 1] = [j], [chain]
-    kept, chain = set(range(len(own))), chains[-1] if chains else None
-    while chain:
-        kept.discard(chain[0])
-        chain = chain[1]
-    return kept
+    # Lines that only one page has can't be shared.
+    both = set(own) & set(other)
+    at = [i for i, line in enumerate(own) if line in both]
+    return set(range(len(own))) - {at[i] for i in _common([own[i] for i in at], [line for line in other if line in both])}
 
 
 def _shared(own: list[int], *others: list[int] | None) -> list[bool]:
