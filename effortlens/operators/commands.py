@@ -152,12 +152,13 @@ def extract_commands(issues: DataFrame, notes: DataFrame, defs: DataFrame,
     return parsed.filter("ok").select(*COMMAND_COLUMNS)
 
 
-def kpi_facts(issues: DataFrame, notes: DataFrame, defs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """KPI rows (time saved in seconds, output counts) from descriptions and notes."""
+def kpi_facts(issues: DataFrame, notes: DataFrame, defs: DataFrame, tz: str = LOCAL_TZ, dated: bool = False) -> DataFrame:
+    """KPI rows (time saved in seconds, output counts) from descriptions and notes; if `dated`,
+    with the note's created_at (UTC)."""
     parsed = parse_commands(command_texts(issues, notes, tz), load_defs(defs, ["kpi"]))
     return parsed.filter("ok").select(
         "iid", "note_id", "line_no", F.col("name").alias("kpi_name"),
-        F.col("int_value").alias("kpi_value"), F.col("time_local").alias("time_kpi"))
+        F.col("int_value").alias("kpi_value"), F.col("time_local").alias("time_kpi"), *["created_at"] * dated)
 
 
 def kpi_facts_from_texts(texts: DataFrame, defs: list[CommandDef]) -> DataFrame:
@@ -167,14 +168,14 @@ def kpi_facts_from_texts(texts: DataFrame, defs: list[CommandDef]) -> DataFrame:
         F.col("int_value").alias("kpi_value"), F.col("time_local").alias("time_kpi"))
 
 
-def metadata_facts(issues: DataFrame, notes: DataFrame, defs: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
-    """Contact, supervisor and summary rows, one per list item."""
+def metadata_facts(issues: DataFrame, notes: DataFrame, defs: DataFrame, tz: str = LOCAL_TZ, dated: bool = False) -> DataFrame:
+    """Contact, supervisor and summary rows, one per list item; `dated` as in `kpi_facts`."""
     parsed = parse_commands(command_texts(issues, notes, tz), load_defs(defs, ["metadata"]))
     return parsed.filter("ok").select(
         "iid", "note_id", "line_no",
         F.coalesce(F.col("item_no"), F.lit(1)).cast("int").alias("item_no"),
         F.col("name").alias("metadata_name"), F.col("str_value").alias("metadata_value"),
-        F.col("time_local").alias("time_metadata"))
+        F.col("time_local").alias("time_metadata"), *["created_at"] * dated)
 
 
 def note_kpis(kpis: DataFrame) -> DataFrame:

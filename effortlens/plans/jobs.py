@@ -46,12 +46,12 @@ def run_extract_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     return commands.extract_commands(x.issues, x.notes, x.command_defs)
 
 
-def _kpi_facts(x: Exports) -> DataFrame:
-    return commands.kpi_facts(x.issues, x.notes, x.command_defs)
+def _kpi_facts(x: Exports, dated: bool = False) -> DataFrame:
+    return commands.kpi_facts(x.issues, x.notes, x.command_defs, dated=dated)
 
 
-def _metadata_facts(x: Exports) -> DataFrame:
-    return commands.metadata_facts(x.issues, x.notes, x.command_defs)
+def _metadata_facts(x: Exports, dated: bool = False) -> DataFrame:
+    return commands.metadata_facts(x.issues, x.notes, x.command_defs, dated=dated)
 
 
 def run_kpi_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,13 +252,9 @@ def run_infer_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return projects.infer_duration_table(Exports(spark, data_dir).issues)
 
 
-def _with_created(facts: DataFrame, notes: DataFrame) -> DataFrame:
-    return facts.join(notes.select("note_id", "created_at"), "note_id", "left")
-
-
 def run_pivot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Exports(spark, data_dir)
-    return wide.pivot_metadata(_with_created(_metadata_facts(x), x.notes))
+    return wide.pivot_metadata(_metadata_facts(x, dated=True))
 
 
 def run_pivot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +287,7 @@ def build_project_tables(x: Exports, out: str) -> dict[str, str]:
         "ledger": ledger.time_ledger(x.notes, x.issues),
         "tasks": labels.project_tasks(x.issues),
         "kpis": _kpi_facts(x),
-        "metadata": _with_created(_metadata_facts(x), x.notes),
+        "metadata": _metadata_facts(x, dated=True),
         "other_labels": labels.other_labels(x.issues),
     }
     for name, df in tables.items():
@@ -548,8 +544,8 @@ def run_shareable_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Snapshots -------------------------------------------------------------------------------
 
 def _snapshot(x: Exports) -> DataFrame:
-    return snapshot.project_snapshot(x.issues, _ledger(x), _with_created(_kpi_facts(x), x.notes),
-                                     _with_created(_metadata_facts(x), x.notes))
+    return snapshot.project_snapshot(x.issues, _ledger(x), _kpi_facts(x, dated=True),
+                                     _metadata_facts(x, dated=True))
 
 
 def run_snapshot_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
