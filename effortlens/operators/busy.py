@@ -32,3 +32,17 @@ def count_before(events: DataFrame, flag: str, *order: str) -> DataFrame:
     return events.withColumn("_in_hour", F.coalesce(F.sum(flagged).over(within), F.lit(0))) \
         .join(hours, ["iid", "_hour"]) \
         .withColumn("epoch", F.col("_before") + F.col("_in_hour")).drop("_before", "_in_hour", "_hour")
+
+
+def with_previous(versions: DataFrame, time: str) -> DataFrame:
+    """(now, before): every version of an issue and the one before it by `time`, as structs.
+
+    Versions are compared within the issue's months, and a month's first version with the last
+    one of an earlier month. First versions are left out.
+    """
+    rows = versions.select("iid", F.date_trunc("month", time).alias("_month"), F.col(time).alias("_at"), F.struct(*versions.columns).alias("now"))
+    last = rows.groupBy("iid", "_month").agg(F.max_by("now", "_at").alias("_last")) \
+        .withColumn("_earlier", F.lag("_last").over(Window.partitionBy("iid").orderBy("_month"))).drop("_last")
+    within = Window.partitionBy("iid", "_month").orderBy("_at")
+    return rows.withColumn("_here", F.lag("now").over(within)).join(last, ["iid", "_month"]) \
+        .select("now", F.coalesce("_here", "_earlier").alias("before")).filter("before is not null")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from effortlens.functions.timestamps import local_midnight_utc
-from effortlens.operators.busy import count_before, with_issue
+from effortlens.functions.timestamps import local_midnight_utc, utc_instant
+from effortlens.operators.busy import count_before, with_issue, with_previous
 from effortlens.operators.labels import label_kind
+from effortlens.sources.exports import assignee_names
 
 _LIST = r"(?:~[0-9]{1,18} )++labels?"
 LABEL_CHANGE = rf"\A(?:added {_LIST}(?: and removed {_LIST})?|removed {_LIST})\n?\z"
@@ -92,3 +93,34 @@ def hours_by_status(ledger: DataFrame, versions: DataFrame) -> DataFrame:
     entries = with_issue(ledger.select("iid", "timespent_s", at.alias("_at")), held, "left")
     return entries.select("iid", "timespent_s", F.when(F.size(values) > 0, F.array_join(values, "+")).alias("status")) \
         .groupBy("iid", "status").agg(F.count("*").alias("n_entries"), (F.sum("timespent_s") / 3600).alias("hours"))
+
+
+COMPARED = ["title", "state", "due_date", "description", "assignee", "time_estimate", "total_time_spent"]
+
+
+def export_changes(raw_issues: DataFrame) -> DataFrame:
+    """One row per field that differs between a version of an issue and the version before it.
+
+    Texts are compared as given. Labels are compared as sets: the old value lists those that
+    went, the new value those that came. Versions without a readable time of change are left
+    out, and exact copies change nothing.
+    """
+    labels = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("labels", F.array().cast("array<string>")))))
+    versions = raw_issues.select(
+        "iid", utc_instant(F.col("updated_at")).alias("updated_at"), "title", "state", "due_date", "description",
+        assignee_names(), F.col("time_stats.time_estimate").cast("string").alias("time_estimate"),
+        F.col("time_stats.total_time_spent").cast("string").alias("total_time_spent"), labels.alias("labels")).filter("updated_at is not null")
+
+    def change(field: str, differs: F.Column, old: F.Column, new: F.Column) -> F.Column:
+        return F.when(differs, F.struct(F.lit(field).alias("field"), old.alias("old_value"), new.alias("new_value")))
+
+    def listed(these: F.Column) -> F.Column:
+        return F.when(F.size(these) > 0, F.array_join(these, ","))
+
+    now, before = F.col("now"), F.col("before")
+    gone, come = F.array_except(before["labels"], now["labels"]), F.array_except(now["labels"], before["labels"])
+    changes = [change(f, ~before[f].eqNullSafe(now[f]), before[f], now[f]) for f in COMPARED]
+    changes.append(change("labels", before["labels"] != now["labels"], listed(gone), listed(come)))
+    return with_previous(versions, "updated_at") \
+        .select("now.iid", F.col("now.updated_at").alias("changed_at"), F.explode(F.array_compact(F.array(*changes))).alias("_c")) \
+        .select("iid", "changed_at", "_c.*")

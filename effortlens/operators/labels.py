@@ -111,6 +111,11 @@ def activity_dimensions(issues: DataFrame) -> DataFrame:
     return add_activity_dimensions(issues.select("iid", "labels")).select("iid", "unit", "funding", "status")
 
 
+def funding_of(label: Column) -> Column:
+    """The funding that one label stands for; null for other labels."""
+    return F.get(_two_part(F.array(label), "Funding"), F.lit(0))
+
+
 def billing_funding_column() -> Column:
     labels = F.coalesce(F.col("labels"), F.array().cast("array<string>"))
     last = F.try_element_at(_two_part(labels, "Funding"), F.lit(-1))

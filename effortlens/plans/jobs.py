@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from effortlens.config import KPI_NAMES, LOCAL_TZ
 from effortlens.functions.timestamps import to_local
-from effortlens.operators import (activity, commands, entries, forecast, history, insights, labels, ledger, model,
+from effortlens.operators import (activity, commands, entries, erasure, forecast, history, insights, labels, ledger, model,
                                   people, planning, projects, quality, related, reports, sharing, timesheet, wide)
 from effortlens.operators.busy import with_issue
 from effortlens.sources import activity_csv, snapshot
@@ -352,6 +352,11 @@ def run_timesheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return timesheet.timesheet_audit(x.issues, x.notes, x.staff)
 
 
+def run_timesheet_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    x = Exports(spark, data_dir)
+    return timesheet.timesheet_corrections(x.issues, x.notes, _label_versions(x))
+
+
 def run_staff_timesheet_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     x = Exports(spark, data_dir)
     return insights.staff_timesheet_gaps(x.staff, x.notes, timesheet.daily_funding_hours(x.issues, x.notes))
@@ -510,6 +515,14 @@ def run_linked_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.linked_projects(x.issues, current_notes(related.with_related(x.raw_notes)), _ledger(x))
 
 
+def run_similar_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.similar_projects(Exports(spark, data_dir).issues)
+
+
+def run_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.export_changes(scan(spark, table_path(data_dir, "issues"), RAW_ISSUES))
+
+
 def run_closing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.closing_forecast(Exports(spark, data_dir).issues)
 
@@ -541,6 +554,20 @@ def run_shareable_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/ledger")
 
 
+def run_leaver_erasure(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write an export folder without the personal data of long-gone staff; returns its notes."""
+    out = out or run_dir(spark, "leaver_erasure")
+    raw = scan(spark, table_path(data_dir, "notes"), RAW_NOTES)
+    staff = Exports(spark, data_dir).staff
+    gone = erasure.left_long_ago(raw)
+    eraser = erasure.Eraser(staff.filter(gone))
+    eraser.notes(raw).write.parquet(table_path(out, "notes"))
+    eraser.issues(scan(spark, table_path(data_dir, "issues"), RAW_ISSUES)).write.parquet(table_path(out, "issues"))
+    staff.filter(~gone).write.parquet(table_path(out, "staff"))
+    return scan(spark, table_path(out, "notes"), RAW_NOTES).select(
+        "note_id", "iid", "created_at", "updated_at", "author.username", "author.name", "system", "body")
+
+
 # Snapshots -------------------------------------------------------------------------------
 
 def _snapshot(x: Exports) -> DataFrame:
@@ -625,6 +652,11 @@ def run_notes_stream_kpi_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("iid", "note_id", "line_no", "kpi_name", "kpi_value", "time_kpi")
 
 
+def run_idle_project_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from effortlens.streaming.notes_stream import idle_project_alerts
+    return idle_project_alerts(spark, table_path(data_dir, "notes"), Exports(spark, data_dir).issues, run_dir(spark, "idle_alerts"))
+
+
 def run_notes_stream_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     from effortlens.streaming.notes_stream import activity_final, activity_rows
     x = Exports(spark, data_dir)

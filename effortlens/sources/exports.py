@@ -119,6 +119,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def assignee_names() -> Column:
+    """Usernames of a raw issue's assignees, joined with ','."""
+    return F.array_join(F.transform(F.coalesce("assignees", F.array()), lambda a: a["username"]), ",").alias("assignee")
+
+
 def type_issues(raw: DataFrame) -> DataFrame:
     """Raw issue rows to typed rows: UTC instants, dates, flat totals, assignee list."""
     return raw.select(
@@ -129,8 +134,7 @@ def type_issues(raw: DataFrame) -> DataFrame:
         iso_date(F.col("due_date")).alias("due_date"),
         F.col("time_stats.time_estimate").alias("time_estimate"),
         F.col("time_stats.total_time_spent").alias("total_time_spent"),
-        F.array_join(F.transform(F.coalesce("assignees", F.array()), lambda a: a["username"]), ",")
-        .alias("assignee"),
+        assignee_names(),
         "labels", "description",
         F.col("author.name").alias("author_name"),
     )

@@ -25,9 +25,10 @@ from effortlens.operators.activity import activity_log
 from effortlens.operators.commands import (command_texts, kpi_facts_from_texts, load_defs,
                                            note_kpis)
 from effortlens.operators.entries import annotate_entries
+from effortlens.operators.idle import idle_alerts, silences
 from effortlens.operators.labels import add_project_dimensions, billing_funding_column
 from effortlens.operators.ledger import time_ledger
-from effortlens.plans.refresh import IssueRefresh
+from effortlens.plans.refresh import IssueRefresh, read_note_store
 from effortlens.sources.exports import NOTES, RAW_NOTES, type_notes
 from effortlens.workspace import is_file
 
@@ -137,3 +138,22 @@ def activity_final(store: DataFrame, issues: DataFrame, tz: str = LOCAL_TZ) -> D
     no_notes = spark.createDataFrame([], NOTES)
     headers = activity_log(untouched, no_notes, note_kpis(spark.createDataFrame([], KPI_FACTS_SCHEMA)), tz)
     return store.unionByName(headers)
+
+
+def idle_project_alerts(spark: SparkSession, notes_path: str, issues: DataFrame, state_dir: str) -> DataFrame:
+    """Read the new notes and return the alerts for open projects that fell silent.
+
+    The silences of touched projects are stored; a late note within one replaces it, which
+    withdraws its alert. Alerts come due by the latest activity on any project, so a silent
+    project needs no note of its own.
+    """
+    def derive(notes: DataFrame, known: DataFrame) -> DataFrame:
+        return silences(known.join(notes.select("iid").distinct(), "iid", "left_semi"), notes)
+
+    stored = run_notes_stream(spark, notes_path, issues, state_dir, derive)
+    notes = read_note_store(spark, f"{state_dir}/state/notes")
+    if notes is None:
+        notes = spark.createDataFrame([], NOTES)
+    latest = issues.select("created_at").union(notes.select("created_at")).agg(F.max("created_at").cast("string")).first()[0]
+    untouched = silences(issues.join(stored.select("iid").distinct(), "iid", "left_anti"), spark.createDataFrame([], NOTES))
+    return idle_alerts(stored.unionByName(untouched), issues, latest)
