@@ -119,8 +119,9 @@ def mix_sizes(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame
         sources = sources.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of")
         once_more = once_more | (open_ & (fine < F.col(f"below{i}")))
         open_ = open_ & (fine > F.col(f"below{i}")) & (F.col("size") <= F.col(f"gap{i}"))
-    return _by_source(docs, sources).select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") + once_more.cast("int")).alias("times"))
+    # A source at its cap has no budget left, but empty texts would still fit it.
+    times = F.least(F.col("epochs") + once_more.cast("int"), F.lit(MAX_EPOCHS))
+    return _by_source(docs, sources).select("doc_id", "size", "source_size", "target", times.alias("times"))
 
 
 def _sizes(docs: DataFrame) -> DataFrame:

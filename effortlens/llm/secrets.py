@@ -13,6 +13,7 @@ have no spans. Repeated rows are scanned alike. Other columns are ignored by
 from __future__ import annotations
 
 import re._parser as regex_parser
+from collections.abc import Callable
 from itertools import product
 from typing import NamedTuple
 
@@ -48,6 +49,9 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 MASK = "[secret]"
+#: Matches put together at a time, so that a text with very many takes no longer per match.
+PART = 256
+SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
 
 
 def _strings(node: tuple) -> list[str] | None:
@@ -99,6 +103,29 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     )
 
 
+def _empty(kind: str) -> Column:
+    return F.array().cast(kind)
+
+
+def _in_parts(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """What `step` gathers from `items` in order, as an array of arrays of `kind`.
+
+    `step` takes a state (at, found) and the next item. Its arrays begin anew every PART items,
+    since adding to an array copies it.
+    """
+    def part(state: Column, number: Column, these: Column) -> Column:
+        empty = F.struct(state["at"].alias("at"), _empty(f"array<{kind}>").alias("found"))
+        done = F.aggregate(F.slice(these, number * PART + 1, F.lit(PART)), empty, step)
+        return let(done, lambda new: F.struct(new["at"].alias("at"), F.concat(state["found"], F.array(new["found"])).alias("found")))
+
+    def all_parts(these: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(these), F.lit(1)) - 1) / PART).cast("int"))
+        return F.aggregate(numbers, F.struct(F.lit(0).alias("at"), _empty(f"array<array<{kind}>>").alias("found")),
+                           lambda state, number: part(state, number, these))
+
+    return let(items, all_parts)
+
+
 def _spans(text: Column, rule: Rule, place: int) -> Column:
     """(start, place, kind, end) of the rule's matches, from the texts between them."""
     found = F.arrays_zip(
@@ -106,16 +133,16 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("checked"),
     )
-    none = F.expr("cast(array() as array<struct<start:int,place:int,kind:string,end:int>>)")
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["before"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), end.alias("end"))
         good = F.coalesce(F.length(x["checked"]) >= rule.min_chars, F.lit(False))
-        return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(good, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]).otherwise(none)
+    spans = F.flatten(_in_parts(found, SPANS[6:-1], add)["found"])
+    return F.when(text.rlike(rule.pattern), spans).otherwise(_empty(SPANS))
 
 
 def with_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -128,7 +155,7 @@ def with_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         found = _spans(text, rule, place)
         if trigram_query(rule.pattern):
             found = F.when(F.array_contains("rules", rule.kind), found)
-        each.append(F.coalesce(found, F.expr("cast(array() as array<struct<start:int,place:int,kind:string,end:int>>)")))
+        each.append(F.coalesce(found, _empty(SPANS)))
     return joined.select("row", F.sort_array(F.concat(*each)).alias("spans"))
 
 
@@ -149,15 +176,21 @@ def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """`docs` with every secret replaced by a mask; an n_chars column follows the text."""
     text = F.col("row.text")
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+    def gap_before(state: Column, span: Column) -> Column:
+        gap = F.struct(state["at"].alias("start"), span["start"].alias("end"))
         fresh = span["start"] >= state["at"]
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], gap, F.lit(MASK))).otherwise(state["out"]).alias("out"))
+            F.when(fresh, F.concat(state["found"], F.array(gap))).otherwise(state["found"]).alias("found"))
+
+    def masked(gaps: Column) -> Column:
+        # Finding a place in a text takes longer the further on it is, so look in a short piece.
+        first, last = F.get(gaps, 0)["start"], F.try_element_at(gaps, F.lit(-1))["end"]
+        return let(F.substring(text, first + 1, last - first), lambda piece: F.transform(
+            gaps, lambda gap: F.concat(F.substring(piece, gap["start"] - first + 1, gap["end"] - gap["start"]), F.lit(MASK))))
 
-    done = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    done = let(_in_parts(F.col("spans"), "struct<start:int,end:int>", gap_before),
+               lambda s: F.concat(F.array_join(F.flatten(F.transform(s["found"], masked)), ""), F.substring(text, s["at"] + 1, F.length(text))))
     clean = with_spans(docs, rules).select("row", F.when(F.size("spans") == 0, text).otherwise(done).alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return clean.select(*(new.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))

@@ -35,6 +35,12 @@ def test_mix_meets_targets(spark):
     assert mixed.count() == found["times"].sum()
 
 
+def test_empty_texts_are_repeated_no_more_than_others(spark):
+    docs = spark.createDataFrame([(i, "big", "a b c d e f") for i in range(50)] + [(100, "few", ""), (101, "few", None), (102, "few", "a")],
+                                 "doc_id long, source string, text string")
+    assert {r.times for r in mixing.mix_report(docs).filter("doc_id >= 100").collect()} == {3}
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = random.integers(-3, 4, (300, 8)) / 8 + 0.01
