@@ -44,3 +44,8 @@ def test_durations_are_summed_once_and_late(spark, small_dir, name):
     for i in scans:
         latest = max(j for j in range(i) if "WindowGroupLimit" in plan[j])
         assert not any("aggregate(" in line for line in plan[latest:i])
+
+
+def test_corrections_gather_no_label_changes(spark, small_dir):
+    """A busy issue's label changes are compared with its months, not carried by each entry."""
+    assert "collect_list" not in _plan(jobs.run_timesheet_corrections(spark, small_dir))
