@@ -39,16 +39,21 @@ KPI_FACTS_SCHEMA = T.StructType([
 ])
 
 
-def read_notes_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_notes_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Typed notes from Parquet files appearing under `path`, in file order.
 
+    All waiting files form one micro-batch unless `files_per_trigger` limits them: every
+    batch redoes the issues it touches, and most files touch most of the active ones.
+
     A single file is read through a one-file glob, since a file stream source
     watches a folder or a pattern.
     """
     if is_file(spark, path):
         path = f"{path[:-1]}[{path[-1]}]"
-    raw = spark.readStream.schema(RAW_NOTES).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-    return type_notes(raw)
+    reader = spark.readStream.schema(RAW_NOTES)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return type_notes(reader.parquet(path))
 
 
 def run_notes_stream(spark: SparkSession, notes_path: str, issues: DataFrame, state_dir: str,

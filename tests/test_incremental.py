@@ -91,6 +91,21 @@ def test_stream_matches_batch_after_restart(spark, kind):
     _same(second, expected(_all_notes(spark, FILES + [LAST_FILE])))
 
 
+def test_waiting_files_are_worked_off_together(spark):
+    issues, _ = scenario(spark)
+    watched = tempfile.mkdtemp(prefix="notes-in-")
+    for i, rows in enumerate(FILES):
+        _write(watched, f"part-{i}", rows)
+    derived = []
+
+    def derive(notes, issues):
+        derived.append(notes)
+        return notes.select("iid", "note_id")
+
+    found = run_notes_stream(spark, watched, issues, tempfile.mkdtemp(prefix="stream-state-"), derive)
+    assert len(derived) == 1 and found.count() == len({r[0] for f in FILES for r in f})
+
+
 def test_incremental_ledger_any_order_and_reruns(spark):
     issues, _ = scenario(spark)
     raw = type_notes(spark.createDataFrame([r for f in FILES + [LAST_FILE] for r in f], RAW_NOTES))
