@@ -66,6 +66,14 @@ def _copies(raw: DataFrame) -> DataFrame:
     return counted.select("*", F.explode(F.sequence(F.lit(2), F.col("_n"))).alias("_copy"))
 
 
+def _note_prints(raw_notes: DataFrame) -> DataFrame:
+    """Raw notes with one 64-bit fingerprint for all their texts, so that copies can be found
+    without shuffling these. Nulls count, as a null differs from an empty text."""
+    texts = [F.col(c) for c in ("author.username", "author.name", "body")]
+    return raw_notes.select("note_id", "iid", "created_at", "updated_at", "system", F.xxhash64(
+        F.col("author").isNull(), *(part for text in texts for part in (text.isNull(), text))).alias("_texts"))
+
+
 def _superseded(raw: DataFrame, key: str) -> DataFrame:
     ts = utc_instant(F.col("updated_at"))
     latest = raw.groupBy(key).agg(F.max(ts).alias("_latest"))
@@ -91,11 +99,14 @@ def quarantine_issues(raw_issues: DataFrame) -> DataFrame:
         F.lit("issues").alias("source"), "iid", F.lit(None).cast("bigint").alias("note_id"), "updated_at", "reason")
 
 
+def _orphans(raw_notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
+    return with_issue(raw_notes, raw_issues.select("iid").distinct(), "left_anti")
+
+
 def quarantine_notes(raw_notes: DataFrame, raw_issues: DataFrame) -> DataFrame:
     rowwise = raw_notes.select("iid", "note_id", "updated_at", F.explode(_row_faults(due_date=False)).alias("reason"))
-    orphan = with_issue(raw_notes, raw_issues.select("iid").distinct(), "left_anti") \
-        .select("iid", "note_id", "updated_at", F.lit("orphan_note").alias("reason"))
-    dup = _copies(raw_notes).select("iid", "note_id", "updated_at", F.lit("duplicate_row").alias("reason"))
+    orphan = _orphans(raw_notes, raw_issues).select("iid", "note_id", "updated_at", F.lit("orphan_note").alias("reason"))
+    dup = _copies(_note_prints(raw_notes)).select("iid", "note_id", "updated_at", F.lit("duplicate_row").alias("reason"))
     sup = _superseded(raw_notes, "note_id").select("iid", "note_id", "updated_at", F.lit("superseded").alias("reason"))
     return rowwise.unionByName(orphan).unionByName(dup).unionByName(sup).select(
         F.lit("notes").alias("source"), "iid", "note_id", "updated_at", "reason")
@@ -106,14 +117,18 @@ def ingest_quarantine(raw_issues: DataFrame, raw_notes: DataFrame) -> DataFrame:
     return quarantine_issues(raw_issues).unionByName(quarantine_notes(raw_notes, raw_issues))
 
 
-def clean_current(raw_issues: DataFrame, raw_notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_current(raw_issues: DataFrame, raw_notes: DataFrame, quarantine: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The latest version of every issue and note, unchanged, if nothing is wrong with it.
 
     A faulty latest version takes its key out; an older version never stands in for it.
-    Notes of unknown issues are left out.
+    Notes of unknown issues are left out; they are taken from the `quarantine` table if given.
     """
     def latest(raw: DataFrame, key: str, due_date: bool) -> DataFrame:
         dated = raw.withColumn("_updated", utc_instant(F.col("updated_at")))
         return latest_version(dated, key, "_updated").drop("_updated").filter(F.size(_row_faults(due_date)) == 0)
-    notes = with_issue(latest(raw_notes, "note_id", False), raw_issues.select("iid").distinct(), "left_semi")
+    orphans = _orphans(raw_notes, raw_issues) if quarantine is None else quarantine.filter("reason = 'orphan_note'")
+    # Matched by note_id, by which the latest versions are dealt already, so texts are shuffled once.
+    unknown = orphans.groupBy("note_id").agg(F.collect_set("iid").alias("_unknown"))
+    notes = latest(raw_notes, "note_id", False).filter("iid is not null").join(unknown, "note_id", "left") \
+        .filter(~F.coalesce(F.array_contains("_unknown", F.col("iid")), F.lit(False)))
     return latest(raw_issues, "iid", True), notes.select(raw_notes.columns)

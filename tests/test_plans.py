@@ -2,7 +2,9 @@
 
 import pytest
 
+from effortlens.operators import quality
 from effortlens.plans import jobs
+from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, scan
 
 
 def _plan(df):
@@ -49,3 +51,34 @@ def test_durations_are_summed_once_and_late(spark, small_dir, name):
 def test_corrections_gather_no_label_changes(spark, small_dir):
     """A busy issue's label changes are compared with its months, not carried by each entry."""
     assert "collect_list" not in _plan(jobs.run_timesheet_corrections(spark, small_dir))
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as on large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _shuffled(df):
+    """The column names of every shuffle."""
+    found = []
+
+    def visit(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return visit(node.initialPlan())
+        if node.nodeName() == "Exchange":
+            found.append([node.output().apply(i).name() for i in range(node.output().size())])
+        for i in range(node.children().size()):
+            visit(node.children().apply(i))
+
+    visit(df._jdf.queryExecution().executedPlan())
+    return found
+
+
+def test_quarantine_shuffles_note_texts_once(spark, small_dir, no_broadcast):
+    issues, notes = scan(spark, f"{small_dir}/issues.parquet", RAW_ISSUES), scan(spark, f"{small_dir}/notes.parquet", RAW_NOTES)
+    assert not [s for s in _shuffled(quality.quarantine_notes(notes, issues)) if "body" in s]
+    assert len([s for s in _shuffled(quality.clean_current(issues, notes)[1]) if "body" in s]) == 1

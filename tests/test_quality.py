@@ -47,6 +47,24 @@ def test_quarantine_reasons(spark):
     assert {r.note_id: r.body for r in clean_n.collect()} == {10: "edited"}
 
 
+def test_a_missing_text_is_no_copy_of_an_empty_one(spark):
+    at = "2021-01-01T00:00:00Z"
+    texts = [(("a", None), "x"), ((None, "a"), "x"), (("a", ""), "x"), (("a", "x"), None), (None, "x"), ((None, None), "x"), (("a", None), "x")]
+    notes = spark.createDataFrame([(1, 1, at, at, author, False, body) for author, body in texts], RAW_NOTES)
+    issues = spark.createDataFrame([_issue(1, at, at)], RAW_ISSUES)
+    assert [r.reason for r in quality.quarantine_notes(notes, issues).collect()] == ["duplicate_row"]
+
+
+def test_clean_notes_take_orphans_from_the_quarantine(spark):
+    """A note that moved to an unknown issue is out, one that moved to a known issue is in."""
+    early, late = "2021-01-01T00:00:00Z", "2021-01-02T00:00:00Z"
+    issues = spark.createDataFrame([_issue(1, early, early)], RAW_ISSUES)
+    notes = spark.createDataFrame([_note(10, 1, early, early), _note(10, 99, early, late), _note(11, 99, early, early),
+                                   _note(11, 1, early, late), _note(12, 1, early, early)], RAW_NOTES)
+    for quarantine in (None, quality.ingest_quarantine(issues, notes)):
+        assert sorted(r.note_id for r in quality.clean_current(issues, notes, quarantine)[1].collect()) == [11, 12]
+
+
 def test_near_miss_commands(spark):
     issues = type_issues(spark.createDataFrame(
         [(1, "t", "opened", "2021-01-01T00:00:00Z", "2021-01-01T00:00:00Z", None, None, (0, 0),
