@@ -4,7 +4,7 @@ import pytest
 
 from effortlens.operators import quality
 from effortlens.plans import jobs
-from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, scan
+from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, Exports, scan
 
 
 def _plan(df):
@@ -78,6 +78,12 @@ def _shuffled(df):
     return found
 
 
+def test_activity_log_shuffles_project_texts_by_issue_only(spark, small_dir, no_broadcast):
+    """Notes meet their KPIs before they carry their project's name and labels."""
+    shuffles = _shuffled(jobs.activity_rows(Exports(spark, small_dir)))
+    assert shuffles and not [s for s in shuffles if "project" in s and "author" in s]
+
+
 def test_quarantine_shuffles_note_texts_once(spark, small_dir, no_broadcast):
     issues, notes = scan(spark, f"{small_dir}/issues.parquet", RAW_ISSUES), scan(spark, f"{small_dir}/notes.parquet", RAW_NOTES)
     assert not [s for s in _shuffled(quality.quarantine_notes(notes, issues)) if "body" in s]
