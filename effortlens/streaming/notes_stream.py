@@ -28,7 +28,7 @@ from effortlens.operators.entries import annotate_entries
 from effortlens.operators.idle import idle_alerts, silences
 from effortlens.operators.labels import add_project_dimensions, billing_funding_column
 from effortlens.operators.ledger import time_ledger
-from effortlens.plans.refresh import IssueRefresh, read_note_store
+from effortlens.plans.refresh import IssueRefresh
 from effortlens.sources.exports import NOTES, RAW_NOTES, type_notes
 from effortlens.workspace import is_file
 
@@ -153,12 +153,10 @@ def idle_project_alerts(spark: SparkSession, notes_path: str, issues: DataFrame,
     project needs no note of its own.
     """
     def derive(notes: DataFrame, known: DataFrame) -> DataFrame:
-        return silences(known.join(notes.select("iid").distinct(), "iid", "left_semi"), notes)
+        return silences(known, notes).filter("has_notes").drop("has_notes")
 
     stored = run_notes_stream(spark, notes_path, issues, state_dir, derive)
-    notes = read_note_store(spark, f"{state_dir}/state/notes")
-    if notes is None:
-        notes = spark.createDataFrame([], NOTES)
-    latest = issues.select("created_at").union(notes.select("created_at")).agg(F.max("created_at").cast("string")).first()[0]
     untouched = silences(issues.join(stored.select("iid").distinct(), "iid", "left_anti"), spark.createDataFrame([], NOTES))
-    return idle_alerts(stored.unionByName(untouched), issues, latest)
+    silent = stored.unionByName(untouched.drop("has_notes"))
+    latest = silent.agg(F.max("silent_since").cast("string")).first()[0]
+    return idle_alerts(silent, issues, latest)

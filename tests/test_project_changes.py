@@ -128,6 +128,22 @@ def test_a_late_note_withdraws_an_alert(spark, tmp_path):
     assert arrive(14, 2, 400) == {(1, day(181), None)}
 
 
+def test_a_note_on_a_missing_project_lets_time_pass(spark, tmp_path):
+    from effortlens.streaming.notes_stream import idle_project_alerts
+    start, late = datetime(2024, 1, 1), "2024-12-01T00:00:00Z"
+    issues = spark.createDataFrame([(1, start, None)], "iid long, created_at timestamp_ntz, closed_at timestamp_ntz")
+    spark.createDataFrame([(10, 99, late, late, ("ada", "Ada"), False, "made up for the test")], RAW_NOTES).write.parquet(f"{tmp_path}/notes")
+    found = idle_project_alerts(spark, f"{tmp_path}/notes", issues, f"{tmp_path}/state").collect()
+    assert [(r.iid, r.silent_since, r.resumed_at) for r in found] == [(1, start, None)]
+
+
+def test_silences_read_the_notes_once_and_join_nothing(spark, folder):
+    from effortlens.operators.idle import silences
+    x = Exports(spark, folder)
+    plan = silences(x.issues, x.notes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("note_id") and plan.count("Relation") == 2
+
+
 def test_corrections_by_going_through_all_entries(spark, folder):
     x = Exports(spark, folder)
     zone = ZoneInfo("Europe/Helsinki")
