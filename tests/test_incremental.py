@@ -13,7 +13,7 @@ from effortlens.plans.refresh import (ledger_refresh, merge_issue_export, merge_
 from effortlens.sources import activity_csv, snapshot
 from effortlens.sources.exports import RAW_NOTES, builtin_command_defs, current_notes, type_notes
 from effortlens.streaming.notes_stream import (activity_final, activity_rows, daily_funding_final,
-                                               daily_funding_rows, kpi_rows, ledger_rows,
+                                               daily_funding_rows, kpi_rows, kpi_texts, ledger_rows,
                                                run_notes_stream, unit_month_final, unit_month_rows)
 from effortlens.operators.insights import unit_month_hours
 from effortlens.operators.timesheet import daily_funding_hours
@@ -106,6 +106,24 @@ def test_waiting_files_are_worked_off_together(spark):
     assert len(derived) == 1 and found.count() == len({r[0] for f in FILES for r in f})
 
 
+def test_kpi_streams_compare_only_texts_that_hold_a_kpi(spark):
+    issues, _ = scenario(spark)
+    defs = builtin_command_defs(spark)
+    watched = tempfile.mkdtemp(prefix="notes-in-")
+    for i, rows in enumerate(FILES):
+        _write(watched, f"part-{i}", rows)
+    bodies, kpis = [], kpi_rows(defs)
+
+    def derive(notes, issues):
+        bodies.extend(r.body for r in notes.select("body").collect())
+        return kpis(notes, issues)
+
+    found = run_notes_stream(spark, watched, issues, tempfile.mkdtemp(prefix="stream-state-"), derive, kpi_texts(defs))
+    want = commands.kpi_facts(issues, _all_notes(spark, FILES), defs).filter("note_id is not null")
+    _same(found.select(*want.columns), want)
+    assert None in bodies and not any((b or "").startswith("added ") for b in bodies)
+
+
 def test_incremental_ledger_any_order_and_reruns(spark):
     issues, _ = scenario(spark)
     raw = type_notes(spark.createDataFrame([r for f in FILES + [LAST_FILE] for r in f], RAW_NOTES))
