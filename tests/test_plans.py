@@ -3,8 +3,9 @@
 import pytest
 
 from effortlens.operators import quality
+from effortlens.operators.entries import with_entry_texts
 from effortlens.plans import jobs
-from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, Exports, scan
+from effortlens.sources.exports import RAW_ISSUES, RAW_NOTES, Exports, read_notes, scan
 
 
 def _plan(df):
@@ -48,6 +49,12 @@ def test_durations_are_summed_once_and_late(spark, small_dir, name):
         assert not any("aggregate(" in line for line in plan[latest:i])
 
 
+def test_entries_are_matched_once(spark, small_dir):
+    """The parts of a time entry are cut out without matching its body again."""
+    notes = with_entry_texts(read_notes(spark, f"{small_dir}/notes.parquet"))
+    assert "regexp_extract" not in _plan(notes.select("direction", "duration", "date_text"))
+
+
 def test_corrections_gather_no_label_changes(spark, small_dir):
     """A busy issue's label changes are compared with its months, not carried by each entry."""
     assert "collect_list" not in _plan(jobs.run_timesheet_corrections(spark, small_dir))

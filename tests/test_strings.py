@@ -52,6 +52,7 @@ DURATIONS = [
     ("all day", None, "no_token"), ("8h ", 28800, None), ("-3d", -86400, None),
     ("2 h", 7200, None), ("1h30", 3600, None), ("1,5h", 18000, None), ("4.1h", 14759, None),
     ("2 months", 1152000, None), ("1W", None, "bad_unit"), ("2 days", None, "bad_unit"),
+    ("1h 1h", 7200, None), ("1mo1m", 576060, None), ("999999999mo 1s", 575999999424001, None), ("1h\n", 3600, None),
     ("5ms", None, "bad_number"), ("5ds", None, "bad_number"), ("1.2.3h", None, "bad_number"),
 ]
 
