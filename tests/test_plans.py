@@ -55,6 +55,10 @@ def test_entries_are_matched_once(spark, small_dir):
     assert "regexp_extract" not in _plan(notes.select("direction", "duration", "date_text"))
 
 
+def test_labels_are_split_without_a_regex(spark, small_dir):
+    assert "split(" not in _plan(jobs.run_project_dimensions(spark, small_dir))
+
+
 def test_corrections_gather_no_label_changes(spark, small_dir):
     """A busy issue's label changes are compared with its months, not carried by each entry."""
     assert "collect_list" not in _plan(jobs.run_timesheet_corrections(spark, small_dir))
